@@ -47,10 +47,10 @@ def ntz_literal(value: dt.datetime | str) -> Column:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days elapsed from ``start`` to ``end``, rounded down (negative when
     ``start`` is later)."""
-    micros = F.timestampdiff("MICROSECOND", start, end)
+    micros = F.timestamp_diff("MICROSECOND", start, end)
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz``, for arithmetic ordering."""
-    return F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
