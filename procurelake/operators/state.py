@@ -23,7 +23,7 @@ NEVER_OVERWRITE_WITH_FAILURE = ("temp_contratos",)
 FILE_KEY = ["dataset", "file_name"]
 
 
-def _rank(ok: Column) -> Column:
+def rank(ok: Column) -> Column:
     """Ordering for the current attempt: successes above failures, later above
     earlier; for datasets that keep the first failure, earlier failures rank higher."""
     keep_first = F.col("dataset").isin(*NEVER_OVERWRITE_WITH_FAILURE) & ~ok
@@ -44,7 +44,7 @@ def current_attempts(parsed: DataFrame, payload: list[str] | None = None, count_
     """
     payload = payload or []
     carried = ["attempt_id", "fetched_at", "status", "ok", *payload]
-    aggs = [F.max_by(F.struct(*carried), _rank(F.col("ok"))).alias("cur")]
+    aggs = [F.max_by(F.struct(*carried), rank(F.col("ok"))).alias("cur")]
     if count_attempts:
         aggs.append(F.count_distinct("attempt_id").alias("attempts"))
     out = parsed.groupBy(*FILE_KEY).agg(*aggs)
