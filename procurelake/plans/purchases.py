@@ -65,20 +65,28 @@ def purchase_feed(file_name: Column | str) -> Column:
     )
 
 
-def purchase_records(purchase_pages: DataFrame) -> DataFrame:
-    """Keyed purchase records: ``id_compra`` (first filled of idCompra,
-    id_compra; records without one are dropped), ``feed``, ``ord`` and
+def purchase_key(record: Column | str) -> Column:
+    """Purchase id of a record: first filled of idCompra, id_compra, as text."""
+    return J.as_text(J.first_truthy(J.field(record, "idCompra"), J.field(record, "id_compra")))
+
+
+def keyed_purchase_records(recs: DataFrame) -> DataFrame:
+    """Keyed purchase records from ``dataset, file_name, pos, record`` rows:
+    ``id_compra`` (records without one are dropped), ``feed``, ``ord`` and
     ``rec`` (struct of the fields the build reads)."""
-    recs = lake.page_records(purchase_pages)
-    rid = J.first_truthy(J.field("record", "idCompra"), J.field("record", "id_compra"))
     return recs.select(
-        J.as_text(rid).alias("id_compra"),
+        purchase_key("record").alias("id_compra"),
         purchase_feed("file_name").alias("feed"),
         FU.record_order().alias("ord"),
         FU.project_fields("record", PURCHASE_FIELDS).alias("rec"),
     ).filter(F.col("id_compra").isNotNull())
 
 
+def purchase_records(purchase_pages: DataFrame) -> DataFrame:
+    """Keyed records of current purchase-list pages."""
+    return keyed_purchase_records(lake.page_records(purchase_pages))
+
+
 def fuse_purchases(records: DataFrame) -> DataFrame:
     """One row per purchase id: a column per feed with its last record, the
     master record ``m`` and its feed ``origem_master``."""
@@ -87,12 +95,11 @@ def fuse_purchases(records: DataFrame) -> DataFrame:
     return fused.withColumns({"m": master, "origem_master": origin})
 
 
-def modality_rescue(item_pages: DataFrame) -> DataFrame:
-    """Modality names found in legacy item files: per file, the first record
-    with a filled ``idCompra`` and a filled ``nomeModalidade`` (else
-    ``noModalidadeLicitacao``), upper-cased; per purchase the last file in
-    (dataset, file_name) order wins.  The per-file step needs no shuffle: a
-    file is one row after the current-page selection."""
+def rescue_candidates(item_pages: DataFrame) -> DataFrame:
+    """Per legacy item file, the modality its first qualifying record names:
+    the first record with a filled ``idCompra`` and a filled ``nomeModalidade``
+    (else ``noModalidadeLicitacao``), upper-cased.  Needs no shuffle: a file is
+    one row after the current-page selection."""
     legacy = item_pages.filter(~F.col("file_name").contains("_pncp_"))
 
     def qualifies(r: Column) -> Column:
@@ -101,16 +108,25 @@ def modality_rescue(item_pages: DataFrame) -> DataFrame:
         )
 
     first = F.get(F.filter(E.records_array("doc"), qualifies), 0)
-    found = legacy.select(
+    return legacy.select(
         "dataset", "file_name",
         J.as_text(J.field(first, "idCompra")).alias("id_compra"),
         F.upper(J.as_text(J.first_truthy(J.field(first, "nomeModalidade"), J.field(first, "noModalidadeLicitacao")))).alias("modalidade"),
     ).filter(F.col("id_compra").isNotNull())
-    return found.groupBy("id_compra").agg(
+
+
+def rescue_by_purchase(candidates: DataFrame) -> DataFrame:
+    """Per purchase id the rescued modality of the last file in (dataset, file_name) order."""
+    return candidates.groupBy("id_compra").agg(
         F.max_by("modalidade", F.struct("dataset", "file_name")).alias("modalidade_resgatada")
     )
 
 
+def modality_rescue(item_pages: DataFrame) -> DataFrame:
+    """Modality names found in legacy item files, per purchase id."""
+    return rescue_by_purchase(rescue_candidates(item_pages))
+
+
 def _m(name: str) -> Column:
     return F.col("m")[name]
 
