@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from procurelake.functions import json_values as J
 from procurelake.functions import text as T
-from procurelake.operators import envelopes as E
 from procurelake.operators import fusion as FU
 from procurelake.operators.joins import bounded_broadcast
 from procurelake.plans import lake
@@ -98,21 +97,21 @@ def fuse_purchases(records: DataFrame) -> DataFrame:
 def rescue_candidates(item_pages: DataFrame) -> DataFrame:
     """Per legacy item file, the modality its first qualifying record names:
     the first record with a filled ``idCompra`` and a filled ``nomeModalidade``
-    (else ``noModalidadeLicitacao``), upper-cased.  Needs no shuffle: a file is
-    one row after the current-page selection."""
+    (else ``noModalidadeLicitacao``), upper-cased.  Pages arrive hash
+    partitioned by file from the current-page selection, so the per-file
+    ``min_by`` adds no shuffle; only qualifying records are kept."""
     legacy = item_pages.filter(~F.col("file_name").contains("_pncp_"))
-
-    def qualifies(r: Column) -> Column:
-        return J.truthy(J.field(r, "idCompra")) & (
-            J.truthy(J.field(r, "nomeModalidade")) | J.truthy(J.field(r, "noModalidadeLicitacao"))
-        )
-
-    first = F.get(F.filter(E.records_array("doc"), qualifies), 0)
-    return legacy.select(
-        "dataset", "file_name",
-        J.as_text(J.field(first, "idCompra")).alias("id_compra"),
-        F.upper(J.as_text(J.first_truthy(J.field(first, "nomeModalidade"), J.field(first, "noModalidadeLicitacao")))).alias("modalidade"),
-    ).filter(F.col("id_compra").isNotNull())
+    r = F.col("record")
+    qualifies = J.truthy(J.field(r, "idCompra")) & (
+        J.truthy(J.field(r, "nomeModalidade")) | J.truthy(J.field(r, "noModalidadeLicitacao"))
+    )
+    found = lake.page_records(legacy).filter(qualifies).select(
+        "dataset", "file_name", "pos",
+        J.as_text(J.field(r, "idCompra")).alias("id_compra"),
+        F.upper(J.as_text(J.first_truthy(J.field(r, "nomeModalidade"), J.field(r, "noModalidadeLicitacao")))).alias("modalidade"),
+    )
+    first = found.groupBy("dataset", "file_name").agg(F.min_by(F.struct("id_compra", "modalidade"), "pos").alias("f"))
+    return first.select("dataset", "file_name", "f.id_compra", "f.modalidade")
 
 
 def rescue_by_purchase(candidates: DataFrame) -> DataFrame:
