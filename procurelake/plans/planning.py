@@ -45,6 +45,9 @@ PNCP_MODALITIES = [("concorrencia", 3), ("pregao", 5), ("dispensa", 6), ("inexig
 PNCP_LIST_PATH = "/modulo-contratacoes/1_consultarContratacoes_PNCP_14133"
 AGREEMENT_HEADERS_PATH = "/modulo-arp/1_consultarARP"
 EXPENSE_ACCOUNTS_PATH = "/modulo-material/5_consultarMaterialNaturezaDespesa"
+AGREEMENT_ITEMS_PATH = "/modulo-arp/2_consultarARPItem"
+BALANCES_PATH = "/modulo-arp/4_consultarEmpenhosSaldoItem"
+PARTICIPANTS_PATH = "/modulo-arp/3_consultarUnidadesItem"
 
 # Final PNCP purchase states: pages holding only these need no re-check.
 FINAL_PNCP_STATES = (3, 4, 5)
@@ -153,9 +156,15 @@ def purchase_item_requests(purchase_log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def agreement_detail_requests(agreement_log: DataFrame) -> DataFrame:
+def _q(name: str) -> Column:
+    """A record value URL-encoded for a query string."""
+    return F.url_encode(_t(name))
+
+
+def agreement_detail_requests(agreement_log: DataFrame, api: str = API) -> DataFrame:
     """Item searches and balance requests from stored headers; participating
-    unit requests from stored agreement items."""
+    unit requests from stored agreement items.  One row per (dataset, file_name)
+    with the request URL."""
     pages = lake.current_pages(agreement_log, ("temp_atas_arp", "temp_atas_itens_id"))
     recs = lake.page_records(pages)
     f, t = _f, _t
@@ -164,17 +173,26 @@ def agreement_detail_requests(agreement_log: DataFrame) -> DataFrame:
     searches = headers.select(
         F.lit("temp_atas_itens_id").alias("dataset"),
         F.concat(F.lit("busca_itens_"), t("codigoUnidadeGerenciadora"), F.lit("_"),
-                 t("dataVigenciaInicial"), F.lit("_p1.json")).alias("file_name"))
+                 t("dataVigenciaInicial"), F.lit("_p1.json")).alias("file_name"),
+        F.concat(F.lit(f"{api}{AGREEMENT_ITEMS_PATH}?codigoUnidadeGerenciadora="), _q("codigoUnidadeGerenciadora"),
+                 F.lit("&dataVigenciaInicialMin="), _q("dataVigenciaInicial"),
+                 F.lit("&dataVigenciaInicialMax="), _q("dataVigenciaInicial"), F.lit(_page_params())).alias("url"))
     balances = headers.select(
         F.lit("temp_atas_saldos_id").alias("dataset"),
-        F.concat(F.lit("saldo_ata_"), F.translate(t("numeroControlePncpAta"), "/-", "__"), F.lit("_p1.json")).alias("file_name"))
+        F.concat(F.lit("saldo_ata_"), F.translate(t("numeroControlePncpAta"), "/-", "__"), F.lit("_p1.json")).alias("file_name"),
+        F.concat(F.lit(f"{api}{BALANCES_PATH}?numeroAta="), _q("numeroAtaRegistroPreco"),
+                 F.lit("&unidadeGerenciadora="), _q("codigoUnidadeGerenciadora"), F.lit(_page_params())).alias("url"))
     items = recs.filter((F.col("dataset") == F.lit("temp_atas_itens_id")) & J.truthy(f("numeroAtaRegistroPreco"))
                         & J.truthy(f("codigoUnidadeGerenciadora")) & J.truthy(f("numeroItem")))
     units = items.select(
         F.lit("temp_atas_unidades_id").alias("dataset"),
         F.concat(F.lit("unidade_"), F.translate(t("numeroAtaRegistroPreco"), "/", "_"), F.lit("_"),
-                 t("codigoUnidadeGerenciadora"), F.lit("_"), t("numeroItem"), F.lit("_p1.json")).alias("file_name"))
-    return searches.unionByName(balances).unionByName(units).filter(F.col("file_name").isNotNull()).distinct()
+                 t("codigoUnidadeGerenciadora"), F.lit("_"), t("numeroItem"), F.lit("_p1.json")).alias("file_name"),
+        F.concat(F.lit(f"{api}{PARTICIPANTS_PATH}?numeroAta="), _q("numeroAtaRegistroPreco"),
+                 F.lit("&unidadeGerenciadora="), _q("codigoUnidadeGerenciadora"),
+                 F.lit("&numeroItem="), _q("numeroItem"), F.lit(_page_params())).alias("url"))
+    planned = searches.unionByName(balances).unionByName(units).filter(F.col("file_name").isNotNull())
+    return planned.groupBy("dataset", "file_name").agg(F.min("url").alias("url"))
 
 
 def contract_child_requests(contract_log: DataFrame) -> DataFrame:
@@ -286,7 +304,7 @@ def pending(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> Dat
         purchase_list_requests(units).select("dataset", "file_name")
         .unionByName(agreement_header_requests(units).select("dataset", "file_name"))
         .unionByName(purchase_item_requests(logs.read_log(spark, folder, "purchase_log")).select("dataset", "file_name"))
-        .unionByName(agreement_detail_requests(agreement_log))
+        .unionByName(agreement_detail_requests(agreement_log).select("dataset", "file_name"))
         .unionByName(contract_child_requests(contract_log).select(F.lit("temp_contratos").alias("dataset"), "file_name"))
         .unionByName(expense_account_requests(agreement_log).select(
             F.lit("temp_itens_natureza_despesa").alias("dataset"), "file_name"))
@@ -320,7 +338,7 @@ def plan_purchase_item_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_agreement_detail_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement item searches, balances and participating-unit requests."""
-    return agreement_detail_requests(logs.read_log(spark, folder, "agreement_log"))
+    return agreement_detail_requests(logs.read_log(spark, folder, "agreement_log")).select("dataset", "file_name")
 
 
 def plan_contract_child_requests(spark: SparkSession, folder: str) -> DataFrame:

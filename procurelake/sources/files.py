@@ -63,6 +63,13 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), os.path.abspath(path)
 
 
+def exists(path: str) -> bool:
+    from pyarrow import fs
+
+    filesystem, inner = _filesystem(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
 def remove_own_folder(path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     filesystem, inner = _filesystem(path)
