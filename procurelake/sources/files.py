@@ -100,9 +100,22 @@ def write_bi_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Read-side stand-in for quoted empty text, so "" and NULL stay distinct.
+EMPTY_MARK = "\u0001"
+
+
 def read_bi_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a table written by ``write_bi_csv`` with its original schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read back a table written by ``write_bi_csv`` with its original schema.
+    The writer quotes empty text (``""``) and leaves NULL unquoted; reading
+    keeps the two apart."""
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("emptyValue", EMPTY_MARK).csv(path))
+    cols = [
+        F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 # ---------------------------------------------------------------- output folder catalog
