@@ -204,6 +204,32 @@ def agreement_price_reference(spark: SparkSession, folder: str) -> DataFrame:
     return agreement_price_reference_of(agreements.build_agreement_items(spark, folder))
 
 
+OUTLIER_FACTOR = 3
+
+
+def agreement_price_outliers_of(agreement_item_table: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Agreement items whose unit price is more than ``factor`` times their
+    catalogue code's lower median, or less than the median divided by
+    ``factor`` (codes with at least two priced rows and a positive median).
+    The reference is joined back by code: one row per code, so the join is a
+    plain shuffle join that AQE can broadcast when small."""
+    reference = agreement_price_reference_of(agreement_item_table).filter(
+        (F.col("n") >= 2) & (F.col("median_price") > 0)).select("material_cod", "n", "median_price")
+    priced = _priced(agreement_item_table).select(
+        "id_ata_pncp", "numero_item", "material_cod", "material_nome", "fornecedor_cnpj", "valor_unitario")
+    joined = priced.join(reference, "material_cod")
+    ratio = (F.col("valor_unitario").cast("double") / F.col("median_price").cast("double"))
+    return joined.withColumn("ratio", ratio).filter(
+        (F.col("ratio") > F.lit(float(factor))) | (F.col("ratio") < F.lit(1.0 / factor))).select(
+        "id_ata_pncp", "numero_item", "material_cod", "material_nome", "fornecedor_cnpj", "valor_unitario",
+        "median_price", F.col("n").alias("code_rows"), "ratio")
+
+
+def agreement_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement items priced far above or below their catalogue code's median."""
+    return agreement_price_outliers_of(agreements.build_agreement_items(spark, folder))
+
+
 def approx_agreement_price_quantiles_of(agreement_item_table: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile per catalogue code from mergeable
     quantile summaries (returned values are actual prices; rank error at most
