@@ -336,3 +336,63 @@ def approx_field_cardinality_of(log: DataFrame, lg_entries: int = 14) -> DataFra
 def approx_field_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-lake field profile: fill counts and approximate distinct values."""
     return approx_field_cardinality_of(logs.read_logs(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+# Every attempt of the five logs with its readability, status and result count,
+# in DuckDB SQL over views named like the logs.
+ATTEMPT_FACTS_SQL = """
+WITH raw AS (
+  SELECT * FROM purchase_log UNION ALL SELECT * FROM item_log UNION ALL SELECT * FROM agreement_log
+  UNION ALL SELECT * FROM contract_log UNION ALL SELECT * FROM account_log
+), parsed AS (
+  SELECT attempt_id, dataset, file_name, fetched_at, content,
+         CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END AS readable
+  FROM raw
+), facts AS (
+  SELECT *,
+         CASE WHEN readable THEN json_extract_string(content, '$.metadata.status') END AS status,
+         CASE WHEN readable THEN CASE json_type(content, '$.respostas.resultado')
+              WHEN 'ARRAY' THEN json_array_length(content, '$.respostas.resultado') WHEN 'OBJECT' THEN 1 ELSE 0 END
+              ELSE 0 END AS n_records
+  FROM parsed
+), attempts AS (
+  SELECT *, coalesce(status = 'SUCESSO', false) AS ok FROM facts
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY dataset, file_name
+    ORDER BY ok DESC,
+      CASE WHEN NOT ok AND dataset = 'temp_contratos' THEN -epoch_us(fetched_at) ELSE epoch_us(fetched_at) END DESC,
+      CASE WHEN NOT ok AND dataset = 'temp_contratos' THEN -attempt_id ELSE attempt_id END DESC) AS rn
+  FROM attempts
+)
+"""
+
+CURRENT_LAKE_STATE_SQL = ATTEMPT_FACTS_SQL + """
+, counts AS (SELECT dataset, file_name, count(DISTINCT attempt_id) AS attempts FROM raw GROUP BY dataset, file_name)
+SELECT r.dataset, r.file_name, r.attempt_id, r.fetched_at, r.status, r.ok, c.attempts
+FROM ranked r JOIN counts c USING (dataset, file_name) WHERE r.rn = 1
+"""
+
+LAKE_HEALTH_SQL = ATTEMPT_FACTS_SQL + """
+SELECT dataset, count(*) FILTER (WHERE readable) AS total, count(*) FILTER (WHERE ok) AS success,
+       count(*) FILTER (WHERE readable AND NOT ok) AS failure, count(*) FILTER (WHERE NOT readable) AS unreadable
+FROM ranked WHERE rn = 1 GROUP BY dataset
+"""
+
+FAILED_REQUESTS_SQL = ATTEMPT_FACTS_SQL + """
+SELECT dataset, file_name, coalesce(status, 'DESCONHECIDO') AS status,
+       CASE WHEN json_exists(content, '$.metadata.url_consultada')
+            THEN split_part(json_extract_string(content, '$.metadata.url_consultada'), '?', 1)
+            ELSE 'URL não registrada' END AS endpoint
+FROM ranked WHERE rn = 1 AND readable AND NOT ok
+"""
+
+RUN_SUMMARY_SQL = ATTEMPT_FACTS_SQL + """
+, once AS (SELECT DISTINCT ON (attempt_id) * FROM attempts)
+SELECT dataset, CAST(fetched_at AS DATE) AS run_date, count(*) AS attempts, count(*) FILTER (WHERE ok) AS successes,
+       count(*) FILTER (WHERE NOT ok) AS failures, sum(CASE WHEN ok THEN n_records ELSE 0 END) AS records,
+       count(*) FILTER (WHERE NOT ok) > 0 AS any_failure
+FROM once GROUP BY dataset, CAST(fetched_at AS DATE)
+"""
