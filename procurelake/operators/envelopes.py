@@ -79,11 +79,11 @@ def envelope_record_count(doc: Column | str) -> Column:
     ).cast("bigint")
 
 
-def data_record_count(doc: Column | str) -> Column:
+def data_record_count(doc: Column | str, root_result: bool = True) -> Column:
     """Records that make a page count as holding data: ``respostas.resultado``
     (non-empty list, or an object = 1), else ``respostas`` itself as a list,
-    else a ``resultado`` at the document root when ``respostas`` is present but
-    neither an object nor a list."""
+    else (with ``root_result``) a ``resultado`` at the document root when
+    ``respostas`` is present but neither an object nor a list."""
     respostas = J.path(doc, "$.respostas")
     rtype = J.json_type(respostas)
     root = J.path(doc, "$.resultado")
@@ -95,7 +95,7 @@ def data_record_count(doc: Column | str) -> Column:
     return (
         F.when(rtype.startswith("OBJECT"), result_count(doc))
         .when(rtype.startswith("ARRAY"), _list_len(respostas))
-        .when(respostas_present, root_count)
+        .when(respostas_present & F.lit(root_result), root_count)
         .otherwise(F.lit(0))
         .cast("bigint")
     )

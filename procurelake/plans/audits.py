@@ -139,7 +139,8 @@ def sample_pages_of(log: DataFrame, k: int = SAMPLE_PAGES) -> DataFrame:
     """First ``k`` current pages with data per dataset, by file name.  The rank
     filter plans as a window group limit, so each task keeps only its top k
     before the shuffle."""
-    cur = current_attempt_facts(log, {"n_records": E.data_record_count("doc")}).filter(F.col("n_records") > 0)
+    cur = current_attempt_facts(log, {"n_records": E.data_record_count("doc", root_result=False)}).filter(
+        F.col("n_records") > 0)
     ranked = cur.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("file_name")))
     return ranked.filter(F.col("rank") <= k).select(
         "dataset", F.col("rank").cast("int").alias("rank"), "file_name", "attempt_id",
@@ -167,7 +168,7 @@ def profile_fields_of(log: DataFrame, k: int = PROFILE_PAGES) -> DataFrame:
     characters plus ``...``.  A dataset without such pages gives one empty row."""
     first_record = F.get(_record_list("doc"), 0)
     facts = {
-        "n_records": E.data_record_count("doc"),
+        "n_records": E.data_record_count("doc", root_result=False),
         "first": F.try_variant_get(first_record, "$", "map<string,variant>"),
         "n_list": F.size(_record_list("doc")),
     }
@@ -326,10 +327,11 @@ def approx_field_cardinality_of(log: DataFrame, lg_entries: int = 14) -> DataFra
     is shuffled."""
     recs = lake.page_records(S.current_pages(E.parse_attempts(log)))
     fields = recs.select("dataset", F.explode(F.try_variant_get("record", "$", "map<string,variant>")).alias("field", "v"))
-    filled = fields.filter(~F.is_variant_null("v"))
-    return filled.groupBy("dataset", "field").agg(
-        F.count("*").alias("filled"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.to_json("v"), lg_entries)).cast("double").alias("approx_distinct"),
+    value = F.when(~F.is_variant_null("v"), F.to_json("v"))
+    return fields.groupBy("dataset", "field").agg(
+        F.count(value).alias("filled"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries)), F.lit(0)).cast("double")
+        .alias("approx_distinct"),
     )
 
 
