@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from procurelake.functions import json_values as J
 from procurelake.functions import text as T
-from procurelake.operators.joins import bounded_broadcast
+from procurelake.operators.joins import bounded_broadcast, full_outer_null_safe
 from procurelake.plans import lake
 from procurelake.sources import logs
 
@@ -143,11 +143,9 @@ def balance_rows(balances: DataFrame) -> DataFrame:
 def reconcile_balances(left: DataFrame, right: DataFrame) -> DataFrame:
     """Full outer match on (agreement, item, unit) with NULL equal to NULL;
     repeated keys multiply.  Shared columns prefer the left value unless NULL.
-    Null-safe equality keeps this a sort-merge join, not a nested loop."""
-    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
-    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
-    cond = [F.col(f"l_{k}").eqNullSafe(F.col(f"r_{k}")) for k in BALANCE_KEY]
-    joined = l.join(r, cond, "full")
+    Null-safe equality keeps every part a sort-merge join, not a nested loop,
+    and the split form lets adaptive execution divide a hot key."""
+    joined = full_outer_null_safe(left, right, BALANCE_KEY)
     out = {}
     for c in BALANCE_KEY + SHARED_BALANCE_COLUMNS:
         out[c] = F.coalesce(F.col(f"l_{c}"), F.col(f"r_{c}"))
