@@ -398,3 +398,30 @@ SELECT dataset, CAST(fetched_at AS DATE) AS run_date, count(*) AS attempts, coun
        count(*) FILTER (WHERE NOT ok) > 0 AS any_failure
 FROM once GROUP BY dataset, CAST(fetched_at AS DATE)
 """
+
+NON_EMPTY_PAGES_SQL = ATTEMPT_FACTS_SQL + """
+, counted AS (
+  SELECT *, CASE WHEN NOT readable THEN 0
+    WHEN json_type(content, '$.respostas') = 'OBJECT' THEN n_records
+    WHEN json_type(content, '$.respostas') = 'ARRAY' THEN json_array_length(content, '$.respostas')
+    WHEN json_exists(content, '$.respostas') THEN CASE json_type(content, '$.resultado')
+         WHEN 'ARRAY' THEN json_array_length(content, '$.resultado') WHEN 'OBJECT' THEN 1 ELSE 0 END
+    ELSE 0 END AS data_records
+  FROM ranked WHERE rn = 1
+)
+SELECT dataset, file_name, attempt_id, data_records AS n_records FROM counted WHERE data_records > 0
+"""
+
+ATTEMPT_HISTORY_SQL = ATTEMPT_FACTS_SQL + """
+, once AS (SELECT DISTINCT ON (attempt_id) * FROM attempts),
+per_file AS (
+  SELECT dataset, file_name, count(*) AS attempts, count(*) FILTER (WHERE ok) AS successes,
+         count(*) FILTER (WHERE NOT ok) AS failures, min(fetched_at) AS first_fetched_at,
+         max(fetched_at) FILTER (WHERE ok) AS last_success_at
+  FROM once GROUP BY dataset, file_name
+)
+SELECT p.dataset, p.file_name, p.attempts, p.successes, p.failures, p.first_fetched_at, p.last_success_at,
+       (SELECT count(*) FROM once o WHERE o.dataset = p.dataset AND o.file_name = p.file_name AND NOT o.ok
+          AND (p.last_success_at IS NULL OR o.fetched_at > p.last_success_at)) AS failures_after_success
+FROM per_file p
+"""

@@ -17,6 +17,8 @@ CASES = [
     (audits.lake_health, audits.LAKE_HEALTH_SQL),
     (audits.failed_requests, audits.FAILED_REQUESTS_SQL),
     (audits.run_summary, audits.RUN_SUMMARY_SQL),
+    (audits.non_empty_pages, audits.NON_EMPTY_PAGES_SQL),
+    (audits.attempt_history, audits.ATTEMPT_HISTORY_SQL),
 ]
 
 
