@@ -5,16 +5,19 @@ Records are compared by their parsed JSON value: the variant encoding sorts
 object keys and normalises number spelling, so its compact JSON is a
 canonical form.  Multiset differences are computed by counting records per
 (attempt, record) and joining the counts of consecutive attempts, never by
-gathering a page's records into one list.
+gathering a page's records into one list.  The previous fetch of a page (or
+observation of a purchase) comes from a range-partitioned lag, so a page
+fetched very many times does not end up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions import json_values as J
 from procurelake.operators import envelopes as E
+from procurelake.operators.sequence import with_previous
 from procurelake.sources import logs
 
 PNCP_PURCHASES = "temp_compras_14133"
@@ -37,9 +40,8 @@ def record_changes_of(log: DataFrame) -> DataFrame:
     """For each successful fetch after the first of a page: records added and
     removed (as multisets) since the previous successful fetch."""
     attempts, records = successful_attempt_records(log)
-    order = Window.partitionBy("dataset", "file_name").orderBy("fetched_at", "attempt_id")
-    pairs = attempts.withColumn("previous_attempt_id", F.lag("attempt_id").over(order)).filter(
-        F.col("previous_attempt_id").isNotNull())
+    pairs = with_previous(attempts, ["dataset", "file_name"], ["fetched_at", "attempt_id"], ["attempt_id"]).filter(
+        "has_prev").select("dataset", "file_name", "attempt_id", F.col("prev_attempt_id").alias("previous_attempt_id"))
     counts = (
         records.select("attempt_id", "pos", F.to_json("record").alias("rec"))
         .dropDuplicates(["attempt_id", "pos"])
@@ -76,11 +78,9 @@ def pncp_status_transitions_of(purchase_log: DataFrame) -> DataFrame:
         rid.alias("id"), "fetched_at", "attempt_id", "file_name", "pos",
         _integer_state(J.field("record", "situacaoCompraIdPncp")).alias("state"),
     ).filter(F.col("id").isNotNull()).dropDuplicates(["attempt_id", "pos"])
-    order = Window.partitionBy("id").orderBy("fetched_at", "attempt_id", "file_name", "pos")
-    steps = obs.select(
-        "id", F.lag("state").over(order).alias("from_state"), F.col("state").alias("to_state"),
-        F.row_number().over(order).alias("n"),
-    ).filter((F.col("n") > 1) & ~F.col("from_state").eqNullSafe(F.col("to_state")))
+    ordered = with_previous(obs, ["id"], ["fetched_at", "attempt_id", "file_name", "pos"], ["state"])
+    steps = ordered.select("id", F.col("prev_state").alias("from_state"), F.col("state").alias("to_state"), "has_prev").filter(
+        F.col("has_prev") & ~F.col("from_state").eqNullSafe(F.col("to_state")))
     return steps.groupBy("from_state", "to_state").agg(
         F.count("*").alias("transitions"), F.count_distinct("id").alias("purchases"))
 
