@@ -162,10 +162,11 @@ def _record_list(doc: str) -> Column:
     )
 
 
-def profile_fields_of(log: DataFrame, k: int = PROFILE_PAGES) -> DataFrame:
-    """Per dataset the first ``k`` current pages with data: record count and
-    every field of the first record with its value as JSON, cut to 120
-    characters plus ``...``.  A dataset without such pages gives one empty row."""
+def profile_fields_of(log: DataFrame, k: int | None = PROFILE_PAGES) -> DataFrame:
+    """Per dataset the first ``k`` current pages with data (every such page
+    when ``k`` is None): record count and every field of the first record with
+    its value as JSON, cut to 120 characters plus ``...``.  A dataset without
+    such pages gives one empty row."""
     first_record = F.get(_record_list("doc"), 0)
     facts = {
         "n_records": E.data_record_count("doc", root_result=False),
@@ -173,8 +174,11 @@ def profile_fields_of(log: DataFrame, k: int = PROFILE_PAGES) -> DataFrame:
         "n_list": F.size(_record_list("doc")),
     }
     cur = current_attempt_facts(log, facts).filter(F.col("n_records") > 0)
-    ranked = cur.withColumn("_rank", F.row_number().over(Window.partitionBy("dataset").orderBy("file_name")))
-    chosen = ranked.filter(F.col("_rank") <= k)
+    if k is None:
+        chosen = cur
+    else:
+        ranked = cur.withColumn("_rank", F.row_number().over(Window.partitionBy("dataset").orderBy("file_name")))
+        chosen = ranked.filter(F.col("_rank") <= k)
     fields = chosen.select(
         "dataset", "file_name", F.col("n_list").cast("bigint").alias("n_records"),
         F.explode("first").alias("field", "v"),

@@ -56,10 +56,11 @@ def next_page_tasks(attempts: DataFrame) -> DataFrame:
 
 def append_attempts(spark: SparkSession, fetched: DataFrame, out_log: str, base_id: int) -> DataFrame:
     """Give fetched rows attempt ids above ``base_id``, write them once as a new
-    round folder of ``out_log`` and return what was written."""
+    round folder of ``out_log`` (partitioned by dataset, so reads of one
+    folder prune the rest) and return what was written."""
     round_dir = files.join(out_log, f"round={uuid.uuid4().hex}")
     fetched.withColumn("attempt_id", F.lit(base_id + 1) + F.monotonically_increasing_id()).select(
-        *logs.LOG_COLUMNS).write.parquet(round_dir)
+        *logs.LOG_COLUMNS).write.partitionBy("dataset").parquet(round_dir)
     return spark.read.parquet(round_dir)
 
 

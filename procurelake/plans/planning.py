@@ -13,6 +13,7 @@ request keys and URLs are built with native string functions.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,33 +233,78 @@ def _open_state(r: Column) -> Column:
     return ~F.coalesce(state.isin(*FINAL_PNCP_STATES), F.lit(False))
 
 
-def flag_fresh(log: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+@dataclass(frozen=True)
+class FreshnessRule:
+    """When a stored successful page of a feed may be reused.
+
+    ``kind``: ``any`` (at any age), ``same_day`` (fetched on the planning
+    date), ``max_age`` (age below ``days``, or up to ``days`` when
+    ``inclusive``) or ``settled`` (no records, every purchase in a final state,
+    or age below ``days``).  ``prefix`` limits the rule to file names starting
+    with it.  An unparseable extraction time makes an age rule stale."""
+
+    dataset: str
+    kind: str
+    days: int | None = None
+    inclusive: bool = False
+    prefix: str | None = None
+
+
+# Reuse rules per lake folder (the first matching rule applies; no rule: refetch).
+FRESHNESS_RULES = [
+    FreshnessRule("temp_atas_arp", "same_day"),
+    FreshnessRule("temp_atas_saldos_id", "max_age", 3),
+    FreshnessRule("temp_compras_14133", "settled", VOLATILE_DAYS),
+    FreshnessRule("temp_contratos", "max_age", 1, inclusive=True, prefix="contratos_uasg_"),
+    FreshnessRule("temp_contratos", "max_age", 1, inclusive=True, prefix="responsaveis_"),
+    FreshnessRule("temp_contratos", "max_age", 99, inclusive=True, prefix="itens_"),
+    FreshnessRule("temp_atas_itens_id", "any"),
+    FreshnessRule("temp_atas_unidades_id", "any"),
+    FreshnessRule("temp_compras_legado", "any"),
+    FreshnessRule("temp_itens_legado_id", "any"),
+    FreshnessRule("temp_itens_14133_id", "any"),
+    FreshnessRule("temp_itens_natureza_despesa", "any"),
+]
+
+
+def _rule_test(rule: FreshnessRule, age: Column, as_of_ts: Column) -> Column:
+    if rule.kind == "any":
+        return F.lit(True)
+    if rule.kind == "same_day":
+        return F.to_date("fetched_at") == F.to_date(as_of_ts)
+    young = (age <= rule.days) if rule.inclusive else (age < rule.days)
+    if rule.kind == "max_age":
+        return young
+    if rule.kind == "settled":
+        return (F.col("n") == 0) | F.coalesce(F.col("all_final"), F.lit(False)) | young
+    raise ValueError(f"unknown freshness rule {rule.kind!r}")
+
+
+def flag_fresh(log: DataFrame, as_of: dt.datetime = AS_OF, rules: list[FreshnessRule] | None = None) -> DataFrame:
     """Per file: age of its current attempt in whole days and whether it can be
-    reused as of ``as_of`` under its dataset's rule."""
+    reused as of ``as_of`` under the first matching rule of its folder."""
+    rules = FRESHNESS_RULES if rules is None else rules
     as_of_ts = TS.ntz_literal(as_of)
-    is_pncp = F.col("dataset") == F.lit("temp_compras_14133")
+    settled = [r.dataset for r in rules if r.kind == "settled"]
     facts = {
         "extracted": E.extraction_time("doc"),
         "n": E.result_count("doc"),
-        "all_final": F.when(is_pncp, F.forall(E.records_array("doc"), lambda r: ~_open_state(r))),
+        "all_final": F.when(F.col("dataset").isin(*settled) if settled else F.lit(False),
+                            F.forall(E.records_array("doc"), lambda r: ~_open_state(r))),
     }
     cur = current_attempt_facts(log, facts)
     age = TS.whole_days_between(F.col("extracted"), as_of_ts)
-    fn = F.col("file_name")
-    ds = F.col("dataset")
-    rule = (
-        F.when(ds == F.lit("temp_atas_arp"), F.to_date("fetched_at") == F.to_date(as_of_ts))
-        .when(ds == F.lit("temp_atas_saldos_id"), age < 3)
-        .when(is_pncp, (F.col("n") == 0) | F.col("all_final") | (age < VOLATILE_DAYS))
-        .when((ds == F.lit("temp_contratos")) & (fn.startswith("contratos_uasg_") | fn.startswith("responsaveis_")), age <= 1)
-        .when((ds == F.lit("temp_contratos")) & fn.startswith("itens_"), age <= 99)
-        .when(ds.isin("temp_atas_itens_id", "temp_atas_unidades_id", "temp_compras_legado", "temp_itens_legado_id",
-                      "temp_itens_14133_id", "temp_itens_natureza_despesa"), F.lit(True))
-        .otherwise(F.lit(False))
-    )
+    verdict = None
+    for rule in rules:
+        applies = F.col("dataset") == F.lit(rule.dataset)
+        if rule.prefix:
+            applies = applies & F.col("file_name").startswith(rule.prefix)
+        test = _rule_test(rule, age, as_of_ts)
+        verdict = F.when(applies, test) if verdict is None else verdict.when(applies, test)
+    verdict = verdict.otherwise(F.lit(False)) if verdict is not None else F.lit(False)
     return cur.select(
         "dataset", "file_name", age.alias("age_days"),
-        (F.col("ok") & F.coalesce(rule, F.lit(False))).alias("fresh"),
+        (F.col("ok") & F.coalesce(verdict, F.lit(False))).alias("fresh"),
     )
 
 
