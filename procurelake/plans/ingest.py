@@ -39,7 +39,7 @@ def lake_with(spark: SparkSession, folder: str, out_log: str) -> DataFrame:
     base = logs.read_logs(spark, folder)
     if not files.exists(out_log):
         return base
-    return base.unionByName(spark.read.parquet(out_log).select(*logs.LOG_COLUMNS))
+    return base.unionByName(spark.read.schema(logs.LOG_SCHEMA).parquet(out_log).select(*logs.LOG_COLUMNS))
 
 
 def next_page_tasks(attempts: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def append_attempts(spark: SparkSession, fetched: DataFrame, out_log: str, base_
     round_dir = files.join(out_log, f"round={uuid.uuid4().hex}")
     fetched.withColumn("attempt_id", F.lit(base_id + 1) + F.monotonically_increasing_id()).select(
         *logs.LOG_COLUMNS).write.partitionBy("dataset").parquet(round_dir)
-    return spark.read.parquet(round_dir)
+    return spark.read.schema(logs.LOG_SCHEMA).parquet(round_dir).select(*logs.LOG_COLUMNS)
 
 
 def run_requests(spark: SparkSession, lake: DataFrame, tasks: DataFrame, transport: Callable[[dict], tuple],
