@@ -18,6 +18,7 @@ from procurelake.functions import json_values as J
 from procurelake.functions import text as T
 from procurelake.operators import envelopes as E
 from procurelake.operators.joins import bounded_broadcast
+from procurelake.operators.sequence import with_running_total
 from procurelake.plans import accounts, agreements, contracts, items, planning, purchases
 from procurelake.sources import logs
 
@@ -185,14 +186,14 @@ def _priced(agreement_item_table: DataFrame) -> DataFrame:
 
 def agreement_price_reference_of(agreement_item_table: DataFrame) -> DataFrame:
     """Exact count, min, lower median and max unit price per catalogue code.
-    Prices are first counted per (code, price), so the running count that
-    locates the median only sees distinct prices."""
+    Prices are first counted per (code, price); the running count that locates
+    the median is taken over range partitions, so a very common code is
+    spread over many tasks instead of sorted in one."""
     counts = _priced(agreement_item_table).groupBy("material_cod", "valor_unitario").agg(F.count("*").alias("c"))
-    w = Window.partitionBy("material_cod").orderBy("valor_unitario").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumns({"cum": F.sum("c").over(w), "n": F.sum("c").over(Window.partitionBy("material_cod"))})
-    target = F.ceil(F.col("n") / F.lit(2))
+    cum = with_running_total(counts, ["material_cod"], ["valor_unitario"], "c", name="cum")
+    target = F.ceil(F.col("key_total") / F.lit(2))
     return cum.groupBy("material_cod").agg(
-        F.first("n").cast("bigint").alias("n"),
+        F.max("key_total").cast("bigint").alias("n"),
         F.min("valor_unitario").alias("min_price"),
         F.min(F.when(F.col("cum") >= target, F.col("valor_unitario"))).alias("median_price"),
         F.max("valor_unitario").alias("max_price"),
