@@ -293,6 +293,61 @@ def unit_balance_position(spark: SparkSession, folder: str) -> DataFrame:
     return unit_balance_position_of(agreements.build_agreement_balances(spark, folder), logs.read_units(spark, folder))
 
 
+MIXED_GROUP = "misto"
+
+
+def agreement_item_terms_of(agreement_item_table: DataFrame, account_table: DataFrame) -> DataFrame:
+    """One row per (numero_ata, numero_item): the unit price when every agreement
+    item under that number carries the same non-null price (else null), and the
+    expense group of their material classes: the single group when one,
+    ``misto`` when several, ``""`` when none is known."""
+    pairs = account_table.filter(F.col("grupo") != F.lit("")).select("codigo_pdm", "grupo").distinct()
+    priced = agreement_item_table.filter(F.col("numero_ata").isNotNull() & F.col("numero_item").isNotNull())
+    joined = priced.select("numero_ata", "numero_item", "codigo_pdm", "valor_unitario").join(
+        bounded_broadcast(pairs), "codigo_pdm", "left")
+    per_key = joined.groupBy("numero_ata", "numero_item").agg(
+        F.count_distinct("grupo").alias("_groups"), F.min("grupo").alias("_group"),
+        F.count_distinct("valor_unitario").alias("_prices"), F.count_if(F.col("valor_unitario").isNull()).alias("_nulls"),
+        F.min("valor_unitario").alias("_price"))
+    group = (F.when(F.col("_groups") == 0, F.lit("")).when(F.col("_groups") == 1, F.col("_group"))
+             .otherwise(F.lit(MIXED_GROUP)))
+    price = F.when((F.col("_prices") == 1) & (F.col("_nulls") == 0), F.col("_price"))
+    return per_key.select("numero_ata", "numero_item", price.alias("valor_unitario"), group.alias("grupo"))
+
+
+def _value_sum(quantity: str) -> Column:
+    """Sum of quantity times unit price, each product rounded to six places."""
+    return F.sum((F.col(quantity) * F.col("valor_unitario")).cast(DEC)).cast(DEC)
+
+
+def unit_spend_by_expense_group_of(balance_table: DataFrame, agreement_item_table: DataFrame,
+                                   account_table: DataFrame) -> DataFrame:
+    """Reserved and committed value (quantity times unit price) per participating
+    unit and expense group.  Balance rows whose item has no single price are
+    kept and counted in ``unpriced_rows``; rows with no known group fall under
+    ``""``.  Terms are one row per item number, so the balance join cannot
+    multiply rows; adaptive execution splits a hot item number."""
+    terms = agreement_item_terms_of(agreement_item_table, account_table)
+    joined = balance_table.join(terms, ["numero_ata", "numero_item"], "left")
+    both = F.col("numero_ata").isNotNull() & F.col("numero_item").isNotNull()
+    return joined.withColumn("grupo", F.coalesce("grupo", F.lit(""))).groupBy("codigo_unidade", "grupo").agg(
+        F.count("*").alias("balance_rows"),
+        F.count_distinct(F.when(both, F.struct("numero_ata", "numero_item"))).alias("items"),
+        F.count_if(F.col("valor_unitario").isNull()).alias("unpriced_rows"),
+        _value_sum("qtd_reservada").alias("valor_reservado"),
+        _value_sum("qtd_empenhada").alias("valor_empenhado"),
+    )
+
+
+def unit_spend_by_expense_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Value reserved and committed under price-registration agreements per
+    participating unit and expense group (permanente, consumo), for budget
+    planning by expense nature."""
+    return unit_spend_by_expense_group_of(agreements.build_agreement_balances(spark, folder),
+                                          agreements.build_agreement_items(spark, folder),
+                                          accounts.build_expense_accounts(spark, folder))
+
+
 def agreement_item_balance_summary_of(balance_table: DataFrame) -> DataFrame:
     out = balance_table.groupBy("numero_ata", "numero_item").agg(
         F.count_distinct("codigo_unidade").alias("units"), *_balance_sums())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakes import envelope, log, write_lake
 from procurelake.operators import envelopes as E
 from procurelake.operators import state as S
-from procurelake.plans import agreements, contracts, items, planning, purchases
+from procurelake.plans import agreements, analytics, contracts, items, planning, purchases
 
 
 def current(spark, rows):
@@ -201,3 +201,37 @@ def test_envelope_shapes(spark):
     # Records for builders come only from respostas.resultado; a list-shaped
     # respostas or a root resultado still counts as data for the audits.
     assert got == [(1, 1), (0, 2), (0, 1), (0, 0)]
+
+
+def test_unit_spend_by_expense_group(spark):
+    # Made-up agreement numbers, units and material classes.
+    dec = "decimal(38,6)"
+    balances = spark.createDataFrame(
+        [("1/2024", "1", "100", Decimal("2"), Decimal("1")),      # one price, one group
+         ("1/2024", "2", "100", Decimal("3"), None),              # two prices under one number
+         ("2/2024", "1", "100", Decimal("1"), Decimal("1")),      # classes in two groups
+         ("3/2024", "1", "200", Decimal("5"), Decimal("5")),      # no agreement item at all
+         (None, "1", "200", Decimal("7"), None),                  # null agreement number
+         ("1/2024", "1", "200", Decimal("0.5"), Decimal("0.25"))],
+        f"numero_ata string, numero_item string, codigo_unidade string, qtd_reservada {dec}, qtd_empenhada {dec}")
+    agreement_items = spark.createDataFrame(
+        [("1/2024", "1", "P1", Decimal("10.000001")),
+         ("1/2024", "2", "P1", Decimal("4")), ("1/2024", "2", "P1", Decimal("5")),
+         ("2/2024", "1", "P1", Decimal("6")), ("2/2024", "1", "P2", Decimal("6")),
+         ("9/2024", "1", None, None)],
+        f"numero_ata string, numero_item string, codigo_pdm string, valor_unitario {dec}")
+    account_rows = spark.createDataFrame(
+        [("P1", "339030", "consumo"), ("P1", "339031", "consumo"), ("P2", "449052", "permanente"), ("P3", "1", "")],
+        "codigo_pdm string, codigo_natureza string, grupo string")
+    out = {(r.codigo_unidade, r.grupo): r for r in
+           analytics.unit_spend_by_expense_group_of(balances, agreement_items, account_rows).collect()}
+    assert set(out) == {("100", "consumo"), ("100", "misto"), ("200", ""), ("200", "consumo")}
+    c = out[("100", "consumo")]
+    assert (c.balance_rows, c.items, c.unpriced_rows) == (2, 2, 1)
+    assert (c.valor_reservado, c.valor_empenhado) == (Decimal("20.000002"), Decimal("10.000001"))
+    m = out[("100", "misto")]
+    assert (m.valor_reservado, m.valor_empenhado, m.unpriced_rows) == (Decimal("6"), Decimal("6"), 0)
+    none = out[("200", "")]
+    assert (none.balance_rows, none.items, none.unpriced_rows, none.valor_reservado) == (2, 1, 2, None)
+    half = out[("200", "consumo")]
+    assert (half.valor_reservado, half.valor_empenhado) == (Decimal("5.000001"), Decimal("2.500000"))
