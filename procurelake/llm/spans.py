@@ -13,9 +13,12 @@ SPAN = "struct<kind:string,start:int,stop:int>"
 NO_SPANS = f"array<{SPAN}>"
 
 
-def found(text: Column, pattern: str) -> Column:
+def found(text: Column, pattern: str, needs: str = "") -> Column:
     """All leftmost, non-overlapping matches as structs (start, stop, value);
-    the text between matches gives their places.  Null without a match."""
+    the text between matches gives their places.  Null without a match.
+
+    ``needs`` is a cheap pattern that every text with a match contains; it
+    spares other texts the full search."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
     empty = F.lit(None).cast("array<struct<start:int,stop:int,value:string>>")
@@ -28,7 +31,8 @@ def found(text: Column, pattern: str) -> Column:
         return F.struct(stop.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
     located = F.aggregate(pairs, start, step, lambda s: F.filter(s["out"], lambda m: m["value"].isNotNull()))
-    return F.when(text.rlike(pattern), located).otherwise(empty)
+    held = text.rlike(needs) & text.rlike(pattern) if needs else text.rlike(pattern)
+    return F.when(held, located).otherwise(empty)
 
 
 def spans(matches: Column, kind: str) -> Column:
