@@ -2,9 +2,10 @@
 
 Each text is its set of distinct word runs (shingles), in one global order.  Two
 sets that are similar enough must share one of their first few shingles, so
-these are indexed.  A shingle that many texts share is a poor index key: texts
-that hold one are indexed instead by combinations of three neighbouring shingles
-from a longer prefix, long enough that similar sets always share a combination.
+these are indexed.  A shingle that many texts share is a poor index key: it is
+left out, and the prefix is extended to make up for it.  Texts whose prefix is
+full of such shingles are also indexed by combinations of three neighbouring
+ones, from a prefix long enough that similar sets always share a combination.
 Equal sets are one node throughout.
 
 Within an index entry, every set is first compared with the entry's smallest and
@@ -36,7 +37,9 @@ COMBINED = 3             # shingles in a combination
 # Sets up to the first size stay indexed by single shingles; sets from the
 # second on also by combinations.  Similar sets always share one of the two.
 SINGLE_UP_TO, COMBINED_FROM = 20, 16
+# Narrow rows (a few numbers each) that may be sent to all executors.
 BROADCAST_NODES = 500_000
+BROADCAST_ENTRIES = 1_000_000
 
 
 def prefix_sizes(size: int, percent: int) -> tuple[int, int]:
@@ -94,21 +97,45 @@ def shared_entries(entries: DataFrame) -> DataFrame:
         F.col("low") < F.col("high"))
 
 
+def singles(sets: DataFrame, first: Column | int, many: Column) -> DataFrame:
+    return sets.select("node", "size", F.explode(F.slice("shingles", first, many)).alias("entry"))
+
+
 def index(sets: DataFrame) -> DataFrame:
-    """(entry, node, size, low, high) for all shared index entries."""
-    singles = sets.select("node", "size", F.explode(F.slice("shingles", F.lit(1), F.col("alone"))).alias("entry"))
-    shared = written(shared_entries(singles), "shared-shingles")
-    by_single = written(singles.join(shared, "entry"), "single-entries")
-    frequent = F.col("rows") > FREQUENT
-    crowded = by_single.where(frequent & (F.col("size") >= COMBINED_FROM)).select("node").distinct()
+    """(entry, node, size, low, high) for all shared index entries.
+
+    Similar sets share ``e + 1`` shingles of prefixes that are longer by ``e``.
+    So a set with few frequent shingles is indexed by the others of a prefix that
+    is longer by at least their number.  Only sets whose longer prefix is full of
+    frequent shingles are indexed by combinations, besides all their others."""
+    counted = singles(sets, F.lit(1), F.col("alone")).groupBy("entry").agg(F.count("*").alias("rows"))
+    frequent = written(counted.where(F.col("rows") > FREQUENT).select("entry"), "frequent-shingles")
+    frequent = bounded_broadcast(frequent, BROADCAST_NODES)
+
+    nodes = sets.select("node", "size", "alone", "shingles")
+    held = singles(nodes, F.lit(1), F.col("alone")).join(frequent, "entry").select("node", "entry").distinct().groupBy("node").agg(
+        F.count("*").cast("int").alias("met"))
+    longer = written(nodes.join(bounded_broadcast(held, BROADCAST_NODES), "node").select(
+        "node", "size", "alone", (2 * F.col("met") + 2).alias("more"), "met",
+        F.slice("shingles", F.col("alone") + 1, 2 * F.col("met") + 2).alias("next"), F.size("shingles").alias("stored")).dropDuplicates(
+        ["node"]), "longer-prefixes")
+    later = longer.select("node", F.explode("next").alias("entry")).join(frequent, "entry").groupBy("node").agg(
+        F.count("*").alias("later"))
+    reach = longer.join(later, "node", "left").select("node", "more", (
+        (F.col("met") + F.coalesce("later", F.lit(0)) > F.col("more")) | (F.col("alone") + F.col("more") > F.col("stored"))).alias("crowded"))
+    reach = bounded_broadcast(written(reach, "prefix-reach"), BROADCAST_NODES)
+    nodes = nodes.join(reach, "node", "left")
+    crowded = F.coalesce("crowded", F.lit(False))
+    many = F.when(crowded, F.size("shingles")).otherwise(F.col("alone") + F.coalesce("more", F.lit(0)))
+    by_single = singles(nodes, F.lit(1), many).join(frequent, "entry", "left_anti")
+    small = singles(nodes.where(crowded & (F.col("size") <= SINGLE_UP_TO)), F.lit(1), F.size("shingles"))
     last = F.greatest(F.size("shingles") - COMBINED + 1, F.lit(0))
     triples = F.transform(F.slice("shingles", F.lit(1), last), lambda s, i: F.xxhash64(
         s, *(F.get("shingles", i + j) for j in range(1, COMBINED))))
-    combined = sets.join(bounded_broadcast(crowded, BROADCAST_NODES), "node", "left_semi").select(
-        "node", "size", F.explode(triples).alias("entry"))
-    by_combination = combined.join(shared_entries(combined), "entry")
-    kept = by_single.where(~frequent | (F.col("size") <= SINGLE_UP_TO))
-    return written(kept.unionByName(by_combination).drop("rows").distinct(), "index-entries")
+    combined = nodes.where(crowded & (F.col("size") >= COMBINED_FROM)).select("node", "size", F.explode(triples).alias("entry"))
+    entries = by_single.union(small.select("entry", "node", "size")).union(combined.select("entry", "node", "size"))
+    shared = written(shared_entries(entries), "shared-entries").drop("rows")
+    return written(entries.join(bounded_broadcast(shared, BROADCAST_ENTRIES), "entry").distinct(), "index-entries")
 
 
 def similar_sizes(a: Column, b: Column, percent: int) -> Column:
