@@ -111,6 +111,17 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
         F.max("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """At most ``limit`` of the most frequent words, most frequent first: all
+    words from the lowest count on that keeps within the limit."""
+    step = F.floor(F.log2("n") * 16)
+    bins = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
+    within = bins["step"][bins["words"].cumsum() <= limit]  # some hundred bins at most
+    if not len(within):
+        return counts.limit(0).toPandas()
+    return counts.where(step >= int(within.min())).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def exchange(context: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Move every unit to the class whose summed contexts make its own contexts
     likeliest; ``context`` counts neighbours by unit."""
@@ -140,7 +151,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[ClassModel, DataFrame]:
     spark = docs.sparkSession
     counts = written(count_words(docs, text), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
+    top = most_frequent(counts, SHARED_WORDS)
     word = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     rank = np.arange(len(word))
