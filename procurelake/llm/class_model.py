@@ -189,12 +189,12 @@ def train(docs: DataFrame, text: str = "text") -> tuple[ClassModel, DataFrame]:
     # Tokens and distinct words of each class: moved words one by one, the rest by ending.
     moved = vocabulary.unit >= 0
     own = classes[vocabulary.unit[moved]]
-    size = np.bincount(own, vocabulary.count[moved] + 1.0, CLASSES)
+    size = np.zeros(CLASSES) + np.bincount(own, vocabulary.count[moved] + 1.0, CLASSES)
     by_ending = counts.groupBy("ending").agg((F.sum("n") + F.count("*")).alias("n")).toPandas()  # at most 2,048 rows
     rest = np.zeros(1 << ENDING_BITS)
     rest[by_ending["ending"].astype(int)] = by_ending["n"]
     ending = top["ending"].to_numpy(np.int64)[:MOVED_WORDS]
-    rest -= np.bincount(ending, top["n"].to_numpy(float)[:MOVED_WORDS] + 1, 1 << ENDING_BITS)
+    rest = rest - np.bincount(ending, top["n"].to_numpy(float)[:MOVED_WORDS] + 1, 1 << ENDING_BITS)
     size += np.bincount(classes[MOVED_WORDS:], rest, CLASSES)
     return ClassModel(vocabulary, classes, after, np.log10(size + 1)), counts
 
