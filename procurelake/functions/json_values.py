@@ -116,4 +116,9 @@ def as_integer_text(v: Column | str) -> Column:
 
 def first_truthy(*candidates: Column) -> Column:
     """The first candidate that is truthy, as a variant; NULL if none is."""
-    return F.coalesce(*[F.when(truthy(c), c) for c in candidates])
\ No newline at end of file
+    return F.coalesce(*[F.when(truthy(c), c) for c in candidates])
+
+
+def whole_number(v: Column) -> Column:
+    """The value of a JSON whole number; NULL for text, fractions and all else."""
+    return F.when(json_type(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "int"))

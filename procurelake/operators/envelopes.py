@@ -23,9 +23,13 @@ def parse_attempts(log: DataFrame) -> DataFrame:
     """Add ``doc`` (variant, NULL unless the content is a JSON object),
     ``is_object``, ``status`` (``metadata.status`` as text) and ``ok`` (status
     exactly ``SUCESSO``) to an attempt log.  Narrow: no shuffle."""
-    parsed = F.try_parse_json("content")
+    # The parser stops after the first document. As the only element of an array
+    # that ends with the content, the document cannot be followed by anything.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit("]"))), "$", "array<variant>")
+    closed = F.rtrim("content", F.lit(" \t\n\r")).endswith("}")
     with_doc = log.withColumn(
-        "doc", F.when(F.col("content").rlike(OBJECT_START), parsed)
+        "doc", F.when(F.col("content").rlike(OBJECT_START) & closed & (F.size(elements) == 1), F.get(elements, 0))
     )
     return with_doc.withColumns(
         {

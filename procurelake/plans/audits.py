@@ -15,7 +15,7 @@ from procurelake.functions import json_values as J
 from procurelake.operators import envelopes as E
 from procurelake.operators import state as S
 from procurelake.plans import lake
-from procurelake.sources import logs
+from procurelake.sources import files, logs
 
 UNKNOWN_STATUS = "DESCONHECIDO"
 NO_URL = "URL não registrada"
@@ -251,8 +251,11 @@ def write_quarantine(log: DataFrame, valid_path: str, quarantine_path: str) -> N
 
 
 def quarantine_bad_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Attempts failing the envelope schema, one row per reason."""
-    return split_valid_attempts(logs.read_logs(spark, folder))[1]
+    """Split the logs into two new tables, the valid attempts and those failing
+    the envelope schema, and return the latter, one row per reason."""
+    out = files.scratch_folder(spark, "quarantine")
+    write_quarantine(logs.read_logs(spark, folder), files.join(out, "valid"), files.join(out, "quarantined"))
+    return spark.read.parquet(files.join(out, "quarantined"))
 
 
 def attempt_history_of(log: DataFrame) -> DataFrame:
@@ -296,7 +299,7 @@ def page_gaps_of(log: DataFrame) -> DataFrame:
         F.coalesce(E.pages_left("doc"), F.lit(0)).alias("left"),
     )
     expected = stored.groupBy("dataset", "request_key").agg(F.max(F.col("page") + F.col("left")).alias("expected"))
-    wanted = expected.select("dataset", "request_key", F.explode(F.sequence(F.lit(1), F.col("expected"))).alias("page"))
+    wanted = expected.where("expected >= 1").select("dataset", "request_key", F.explode(F.sequence(F.lit(1), F.col("expected"))).alias("page"))
     return wanted.join(stored.select("dataset", "request_key", "page"), ["dataset", "request_key", "page"], "left_anti")
 
 

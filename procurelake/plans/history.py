@@ -65,10 +65,6 @@ def record_changes(spark: SparkSession, folder: str) -> DataFrame:
     return record_changes_of(logs.read_logs(spark, folder))
 
 
-def _integer_state(v: Column) -> Column:
-    return F.when(J.json_type(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "int"))
-
-
 def pncp_status_transitions_of(purchase_log: DataFrame) -> DataFrame:
     """Counts of consecutive situation-state changes of PNCP purchases across
     all successful fetches, per (from_state, to_state); NULL is a state."""
@@ -76,7 +72,7 @@ def pncp_status_transitions_of(purchase_log: DataFrame) -> DataFrame:
     rid = J.as_text(J.first_truthy(J.field("record", "idCompra"), J.field("record", "id_compra")))
     obs = records.select(
         rid.alias("id"), "fetched_at", "attempt_id", "file_name", "pos",
-        _integer_state(J.field("record", "situacaoCompraIdPncp")).alias("state"),
+        J.whole_number(J.field("record", "situacaoCompraIdPncp")).alias("state"),
     ).filter(F.col("id").isNotNull()).dropDuplicates(["attempt_id", "pos"])
     ordered = with_previous(obs, ["id"], ["fetched_at", "attempt_id", "file_name", "pos"], ["state"])
     steps = ordered.select("id", F.col("prev_state").alias("from_state"), F.col("state").alias("to_state"), "has_prev").filter(

@@ -30,7 +30,6 @@ ITEM_PATHS = {
     "E4": "/modulo-legado/4.1_consultarItensPregoes_Id?id_compra=",
     "PNCP": "/modulo-contratacoes/2.1_consultarItensContratacoes_PNCP_14133_Id?tipo=idCompra&codigo=",
 }
-MAX_PAGE_ROUNDS = 100
 Prepare = Callable[[DataFrame], DataFrame]
 
 
@@ -43,13 +42,13 @@ def lake_with(spark: SparkSession, folder: str, out_log: str) -> DataFrame:
 
 
 def next_page_tasks(attempts: DataFrame) -> DataFrame:
-    """Requests for the following page of freshly stored pages with records
-    and pages remaining (``pagina=N`` becomes ``N + 1`` in the URL)."""
+    """Requests for the page that follows each current page (``after``) with
+    records and pages remaining (``pagina=N`` becomes ``N + 1`` in the URL)."""
     nxt = planning.next_pages(attempts)
     urls = E.parse_attempts(attempts).select("dataset", "file_name", E.metadata_url("doc").alias("url"))
     joined = nxt.join(urls, ["dataset", "file_name"])
     return joined.select(
-        "dataset", F.col("next_file_name").alias("file_name"),
+        "dataset", F.col("file_name").alias("after"), F.col("next_file_name").alias("file_name"),
         F.regexp_replace("url", r"([?&]pagina=)\d+", F.concat(F.lit("$1"), F.col("next_page").cast("string"))).alias("url"),
     ).dropDuplicates(["dataset", "file_name"])
 
@@ -66,22 +65,32 @@ def append_attempts(spark: SparkSession, fetched: DataFrame, out_log: str, base_
 
 def run_requests(spark: SparkSession, lake: DataFrame, tasks: DataFrame, transport: Callable[[dict], tuple],
                  out_log: str, as_of: dt.datetime, partitions: int = 8, prepare: Prepare | None = None,
-                 clock: str | None = None, sleep: bool = True, max_rounds: int = MAX_PAGE_ROUNDS) -> DataFrame:
-    """Fetch the requests whose stored page is not fresh, then their further pages."""
-    fresh = planning.flag_fresh(lake, as_of).filter("fresh").select("dataset", "file_name")
-    pending = tasks.join(fresh, ["dataset", "file_name"], "left_anti")
+                 clock: str | None = None, sleep: bool = True) -> DataFrame:
+    """Fetch the requests whose stored page is not fresh, and follow all further
+    pages, of fetched pages as well as of fresh stored ones, until none remains."""
+    page = ["dataset", "file_name"]
+    stored = files.scratch_folder(spark, "stored-pages")
+    planning.flag_fresh(lake, as_of).filter("fresh").select(*page).write.parquet(files.join(stored, "fresh"))
+    next_page_tasks(lake).write.parquet(files.join(stored, "next"))
+    fresh, stored_next = (spark.read.parquet(files.join(stored, t)) for t in ("fresh", "next"))
+    planned = tasks
     base_id = lake.agg(F.max("attempt_id")).first()[0] or 0
     written_all = None
-    for _ in range(max_rounds):
+    while True:
+        reused = planned.join(fresh, page, "left_semi").select("dataset", F.col("file_name").alias("after"))
+        pending = planned.join(fresh, page, "left_anti")
         batch = prepare(pending) if prepare else pending
         written = append_attempts(spark, api.fetch_pages(batch, transport, partitions, clock=clock, sleep=sleep),
                                   out_log, base_id)
         written_all = written if written_all is None else written_all.unionByName(written)
         base_id = max(base_id, written.agg(F.max("attempt_id")).first()[0] or base_id)
-        pending = next_page_tasks(written)
-        if pending.limit(1).count() == 0:
-            break
-    return written_all
+        following = next_page_tasks(written).unionByName(stored_next.join(reused, ["dataset", "after"], "left_semi"))
+        # Written, so that a long list of pages does not grow the plan of each round.
+        path = files.join(stored, f"planned-{uuid.uuid4().hex}")
+        following.drop("after").dropDuplicates(page).write.parquet(path)
+        planned = spark.read.parquet(path)
+        if planned.isEmpty():
+            return written_all
 
 
 # ---------------------------------------------------------------- request tables per feed

@@ -229,7 +229,7 @@ def expense_account_requests(agreement_log: DataFrame, api: str = API) -> DataFr
 
 
 def _open_state(r: Column) -> Column:
-    state = F.try_variant_get(r, "$.situacaoCompraIdPncp", "int")
+    state = J.whole_number(F.try_variant_get(r, "$.situacaoCompraIdPncp", "variant"))
     return ~F.coalesce(state.isin(*FINAL_PNCP_STATES), F.lit(False))
 
 

@@ -90,6 +90,25 @@ def http_transport(timeout: float = 30.0) -> Callable[[dict], tuple]:
     return get
 
 
+# Where a contract list may hold its records.
+LIST_KEYS = (("data",), ("_embedded", "contratos"))
+
+
+def contract_records(reply: object, stamp: dict | None, is_list: bool) -> list:
+    """The records of a contract reply, each with the fields of ``stamp``.  Only
+    lists of contracts are wrapped; officer and item replies are taken as sent."""
+    if is_list and isinstance(reply, dict):
+        for first, *rest in LIST_KEYS:
+            if first in reply:
+                reply = reply[first]
+                for key in rest:
+                    reply = (reply or {}).get(key)
+                reply = reply or []
+                break
+    records = reply if isinstance(reply, list) else [reply]
+    return [{**r, **(stamp or {})} if isinstance(r, dict) else r for r in records]
+
+
 def _fetcher(transport: Callable[[dict], tuple], policies: dict[str, dict], clock: str | None, sleep: bool):
     """Task-side function for ``mapInPandas``."""
 
@@ -100,19 +119,6 @@ def _fetcher(transport: Callable[[dict], tuple], policies: dict[str, dict], cloc
 
         import pandas as pd
 
-        def normalise_contracts(body, stamp):
-            if isinstance(body, list):
-                records = body
-            elif isinstance(body, dict) and "data" in body:
-                records = body["data"]
-            elif isinstance(body, dict) and isinstance(body.get("_embedded"), dict) and "contratos" in body["_embedded"]:
-                records = body["_embedded"]["contratos"]
-            else:
-                records = [body]
-            if stamp:
-                records = [dict(r, **stamp) if isinstance(r, dict) else r for r in records]
-            return {"resultado": records}
-
         for pdf in batches:
             out = []
             for task in pdf.to_dict("records"):
@@ -142,7 +148,7 @@ def _fetcher(transport: Callable[[dict], tuple], policies: dict[str, dict], cloc
                     respostas = json.loads(policy["failure_body"])
                 elif policy["contract_shapes"]:
                     stamp = json.loads(task["stamp"]) if task.get("stamp") else None
-                    respostas = normalise_contracts(body, stamp)
+                    respostas = {"resultado": contract_records(body, stamp, task["file_name"].startswith("contratos_"))}
                 else:
                     respostas = body
                 envelope = {"metadata": {"url_consultada": task["url"], "data_extracao": stamp_text, "status": status},
