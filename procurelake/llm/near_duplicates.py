@@ -181,20 +181,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     sets = rows.where("node is not null").select("node", "size", "alone", "shingles")
     entries = index(sets)
     members = entries.select("node").distinct()
-    one = sets.join(bounded_broadcast(members, BROADCAST_NODES), "node", "left_semi").dropDuplicates(["node"])
-    prefixes = written(one, "candidate-prefixes")
-    sizes = prefixes.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"))
+    # Of equal sets the row with the smallest key stands for all, so that no shuffle has to carry copies.
+    first_rows = written(rows.where("node is not null").groupBy("node").agg(F.min(F.struct(key)).alias("first")), "first-rows")
+
+    def one_each(table: DataFrame, nodes: DataFrame) -> DataFrame:
+        chosen = bounded_broadcast(nodes.join(first_rows, "node"), BROADCAST_NODES)
+        return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "shingles")
+
+    prefixes = written(one_each(rows, members), "candidate-prefixes")
+    sizes = prefixes.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size")).distinct()
     compared = written(entries.select("node", "size", F.explode(F.array("low", "high")).alias("pivot")).where("node != pivot").select(
         "node", "size", "pivot").distinct().join(sizes, "pivot").where(similar_sizes(F.col("size"), F.col("pivot_size"), percent)).select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "compared-pairs")
 
     def whole_sets(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return shingle_sets(docs, words, percent, key, text, whole=True).join(
-            bounded_broadcast(wanted, BROADCAST_NODES), "node", "left_semi").dropDuplicates(["node"])
+        return one_each(shingle_sets(docs, words, percent, key, text, whole=True), wanted)
 
     def decide(pairs: DataFrame) -> DataFrame:
-        return written(verified(pairs, prefixes, written(whole_sets(pairs), "candidate-sets"), percent), "similar-pairs")
+        return written(verified(pairs, prefixes, written(whole_sets(pairs), "candidate-sets"), percent).distinct(), "similar-pairs")
 
     links = decide(compared)
     groups = components(links)
