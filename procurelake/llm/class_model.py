@@ -18,7 +18,7 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm import arrays
-from procurelake.llm.tables import fold, read_documents, written
+from procurelake.llm.tables import fold, read_documents, tally, written
 
 FOLDS, HELD_OUT = 7, 2
 
@@ -77,24 +77,6 @@ def tokens(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, ending, bounds
 
 
-def tally(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> np.ndarray:
-    """Sums, over all texts, of numbers from 0 to ``size - 1`` that ``count``
-    lists: one array of fixed size, however many texts there are."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for part in arrays.texts(batch.column(0), lower=True):
-                total += np.bincount(count(part), minlength=size)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["cell", "n"])
-
-    found = docs.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(size)
-    out[found["cell"].astype(int)] = found["n"]
-    return out
-
-
 def count_words(docs: DataFrame, text: str) -> DataFrame:
     """(word, ending, n) over all texts; words are 64-bit hashes."""
 

@@ -1,11 +1,13 @@
 """Near duplicates: a Jaccard join on word shingles, and its connected groups.
 
-Each text is its set of distinct word runs (shingles), in one global order.  Two
-sets that are similar enough must share one of their first few shingles, so
-these are indexed.  A shingle that many texts share is a poor index key: it is
-left out, and the prefix is extended to make up for it.  Texts whose prefix is
-full of such shingles are also indexed by combinations of three neighbouring
-ones, from a prefix long enough that similar sets always share a combination.
+Each text is its set of distinct word runs (shingles), in one global order: rare
+ones first, common ones last.  Two sets that are similar enough must share one
+of their first few shingles.  These are the index keys as long as they are rare.
+Only a set that is made up of common shingles almost wholly has common ones among
+its first; it is also indexed by combinations of three neighbouring common ones,
+from a prefix long enough that similar sets always share a combination.  What is
+common is told by a table of counts of fixed size over all texts; it decides the
+order alone, so its size and chance collisions never change a result.
 Equal sets are one node throughout.
 
 Within an index entry, every set is first compared with the entry's smallest and
@@ -25,14 +27,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm import arrays
-from procurelake.llm.tables import read_documents, written
+from procurelake.llm.tables import read_documents, tally, written
 from procurelake.operators.joins import bounded_broadcast
 
-FREQUENT = 20            # rows from which an index key counts as frequent
+COUNT_BITS = 21          # of the table of counts that tells common shingles
+COMMON = 50              # times above the average count from which a shingle is common
 COMBINED = 3             # shingles in a combination
 # Sets up to the first size stay indexed by single shingles; sets from the
 # second on also by combinations.  Similar sets always share one of the two.
@@ -43,46 +47,60 @@ BROADCAST_ENTRIES = 1_000_000
 
 
 def prefix_sizes(size: int, percent: int) -> tuple[int, int]:
-    """How many leading shingles to index singly, and how many to combine."""
+    """How many leading shingles to index singly, and how many common ones to combine."""
     alone = size - -(-percent * size // 100) + 1
     # The worst cases over all sizes that a similar set can have.
     apart = max(n + size - 2 * (-(-percent * (n + size) // (100 + percent)))
                 for n in (-(-percent * size // 100), size, size * 100 // percent))
-    return alone, min(size, (COMBINED - 1) * (apart + 1) + alone)
+    return alone, (COMBINED - 1) * (apart + 1) + alone
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int, key: str, text: str, whole: bool) -> DataFrame:
-    """(key, node, size, alone, shingles): the ordered shingles of each row, all
-    of them or only the part to index; ``node`` is null for a row without words."""
-    names = [key, "node", "size", "alone", "shingles"]
+def common_shingles(docs: DataFrame, words: int, text: str) -> np.ndarray:
+    """For each value of a shingle's first bits, whether such shingles are common."""
+    counts = tally(docs, text, 1 << COUNT_BITS,
+                   lambda part: (part.words().grams(words)[1] >> np.uint64(64 - COUNT_BITS)).astype(np.int64))
+    average = counts.mean()
+    return counts > average + 6 * np.sqrt(average) + COMMON
+
+
+def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, key: str, text: str, whole: bool) -> DataFrame:
+    """(key, node, size, alone, rare, shingles): the ordered shingles of each row,
+    all of them or only the first; of these, ``alone`` are to be indexed singly and
+    ``rare`` are not common.  ``node`` is null for a row without words."""
+    names = [key, "node", "size", "alone", "rare", "shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.texts(batch.column(1), lower=True):
                 found = part.words()
                 at, gram = found.grams(words)
-                owner = found.text[at]
-                nodes, sizes, singles, kept = [], [], [], []
-                bounds = np.searchsorted(owner, np.arange(len(part) + 1))
+                # 63 bits of each hash; the sign bit puts rare shingles before common ones.
+                value = (gram >> np.uint64(1)).view(np.int64)
+                value[~common.value[(gram >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]] |= np.int64(-1 << 63)
+                bounds = np.searchsorted(found.text[at], np.arange(len(part) + 1))
+                nodes, sizes, singles, rares, kept = [], [], [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    own = gram[a:b]
+                    own = value[a:b]
                     if a == b and found.counts[i]:  # fewer words than a shingle
                         few = found.hash[found.bounds[i]:found.bounds[i + 1]]
-                        own = arrays.mix(np.array([hash_of(few)], np.uint64))
-                    own = np.unique(own.view(np.int64))
+                        own = arrays.mix(np.array([hash_of(few)], np.uint64)).view(np.int64) | np.int64(-1 << 63)
+                    own = np.unique(own)
                     alone, combined = prefix_sizes(len(own), percent) if len(own) else (0, 0)
+                    rare = int(np.searchsorted(own, 0))
                     nodes.append(int(hash_of(own.view(np.uint64)).view(np.int64)) if len(own) else None)
                     sizes.append(len(own))
                     singles.append(alone)
-                    kept.append(own if whole else own[:combined])
+                    rares.append(rare)
+                    kept.append(own if whole else own[:2 * alone if rare >= alone else rare + combined])
                 lengths = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
                 flat = np.concatenate(kept) if kept else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first_row, len(part)), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(singles, pa.int32()), pa.ListArray.from_arrays(lengths, pa.array(flat))], names)
+                     pa.array(singles, pa.int32()), pa.array(rares, pa.int32()), pa.ListArray.from_arrays(lengths, pa.array(flat))],
+                    names)
 
     return docs.select(key, text).mapInArrow(
-        run, f"`{key}` {dict(docs.dtypes)[key]}, node bigint, size bigint, alone int, shingles array<bigint>")
+        run, f"`{key}` {dict(docs.dtypes)[key]}, node bigint, size bigint, alone int, rare int, shingles array<bigint>")
 
 
 def hash_of(values: np.ndarray) -> np.uint64:
@@ -91,50 +109,23 @@ def hash_of(values: np.ndarray) -> np.uint64:
     return arrays.mix(np.array([(arrays.mix(values ^ place)).sum(dtype=np.uint64) + np.uint64(len(values))]))[0]
 
 
-def shared_entries(entries: DataFrame) -> DataFrame:
-    """(entry, rows, low, high) of index entries that more than one node has."""
-    return entries.groupBy("entry").agg(F.count("*").alias("rows"), F.min("node").alias("low"), F.max("node").alias("high")).where(
-        F.col("low") < F.col("high"))
-
-
-def singles(sets: DataFrame, first: Column | int, many: Column) -> DataFrame:
-    return sets.select("node", "size", F.explode(F.slice("shingles", first, many)).alias("entry"))
-
-
 def index(sets: DataFrame) -> DataFrame:
-    """(entry, node, size, low, high) for all shared index entries.
-
-    Similar sets share ``e + 1`` shingles of prefixes that are longer by ``e``.
-    So a set with few frequent shingles is indexed by the others of a prefix that
-    is longer by at least their number.  Only sets whose longer prefix is full of
-    frequent shingles are indexed by combinations, besides all their others."""
-    counted = singles(sets, F.lit(1), F.col("alone")).groupBy("entry").agg(F.count("*").alias("rows"))
-    frequent = written(counted.where(F.col("rows") > FREQUENT).select("entry"), "frequent-shingles")
-    frequent = bounded_broadcast(frequent, BROADCAST_NODES)
-
-    nodes = sets.select("node", "size", "alone", "shingles")
-    held = singles(nodes, F.lit(1), F.col("alone")).join(frequent, "entry").select("node", "entry").distinct().groupBy("node").agg(
-        F.count("*").cast("int").alias("met"))
-    longer = written(nodes.join(bounded_broadcast(held, BROADCAST_NODES), "node").select(
-        "node", "size", "alone", (2 * F.col("met") + 2).alias("more"), "met",
-        F.slice("shingles", F.col("alone") + 1, 2 * F.col("met") + 2).alias("next"), F.size("shingles").alias("stored")).dropDuplicates(
-        ["node"]), "longer-prefixes")
-    later = longer.select("node", F.explode("next").alias("entry")).join(frequent, "entry").groupBy("node").agg(
-        F.count("*").alias("later"))
-    reach = longer.join(later, "node", "left").select("node", "more", (
-        (F.col("met") + F.coalesce("later", F.lit(0)) > F.col("more")) | (F.col("alone") + F.col("more") > F.col("stored"))).alias("crowded"))
-    reach = bounded_broadcast(written(reach, "prefix-reach"), BROADCAST_NODES)
-    nodes = nodes.join(reach, "node", "left")
-    crowded = F.coalesce("crowded", F.lit(False))
-    many = F.when(crowded, F.size("shingles")).otherwise(F.col("alone") + F.coalesce("more", F.lit(0)))
-    by_single = singles(nodes, F.lit(1), many).join(frequent, "entry", "left_anti")
-    small = singles(nodes.where(crowded & (F.col("size") <= SINGLE_UP_TO)), F.lit(1), F.size("shingles"))
-    last = F.greatest(F.size("shingles") - COMBINED + 1, F.lit(0))
-    triples = F.transform(F.slice("shingles", F.lit(1), last), lambda s, i: F.xxhash64(
-        s, *(F.get("shingles", i + j) for j in range(1, COMBINED))))
-    combined = nodes.where(crowded & (F.col("size") >= COMBINED_FROM)).select("node", "size", F.explode(triples).alias("entry"))
-    entries = by_single.union(small.select("entry", "node", "size")).union(combined.select("entry", "node", "size"))
-    shared = written(shared_entries(entries), "shared-entries").drop("rows")
+    """(entry, node, size, low, high) for all index entries that several nodes
+    share, with the smallest and largest of these.
+
+    The first shingle that two similar sets share is among the first ``alone`` of
+    both.  If it is common, all that they share is common, so both have fewer rare
+    shingles than ``alone`` and share a combination of common ones."""
+    alone = F.when(F.col("size") <= SINGLE_UP_TO, F.col("alone")).otherwise(F.least("alone", "rare"))
+    by_single = sets.select(F.explode(F.slice("shingles", F.lit(1), alone)).alias("entry"), "node", "size")
+    crowded = sets.where((F.col("rare") < F.col("alone")) & (F.col("size") >= COMBINED_FROM)).select(
+        "node", "size", F.slice("shingles", F.col("rare") + 1, F.size("shingles")).alias("common"))
+    last = F.greatest(F.size("common") - COMBINED + 1, F.lit(0))
+    triples = F.transform(F.slice("common", F.lit(1), last), lambda s, i: F.xxhash64(
+        s, *(F.get("common", i + j) for j in range(1, COMBINED))))
+    entries = by_single.union(crowded.select(F.explode(triples).alias("entry"), "node", "size"))
+    shared = written(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
+        F.col("low") < F.col("high")), "shared-entries")
     return written(entries.join(bounded_broadcast(shared, BROADCAST_ENTRIES), "entry").distinct(), "index-entries")
 
 
@@ -177,9 +168,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     """For each row: ``n_shingles`` and ``component_id``, the smallest key that
     its text is linked with directly or through others, itself included.  Texts
     link when their sets overlap in at least ``percent`` of their union."""
-    rows = written(shingle_sets(docs, words, percent, key, text, whole=False), "shingle-prefixes")
-    sets = rows.where("node is not null").select("node", "size", "alone", "shingles")
-    entries = index(sets)
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words, text))
+    rows = written(shingle_sets(docs, common, words, percent, key, text, whole=False), "shingle-prefixes")
+    entries = index(rows.where("node is not null"))
     members = entries.select("node").distinct()
     # Of equal sets the row with the smallest key stands for all, so that no shuffle has to carry copies.
     first_rows = written(rows.where("node is not null").groupBy("node").agg(F.min(F.struct(key)).alias("first")), "first-rows")
@@ -196,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
 
     def whole_sets(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return one_each(shingle_sets(docs, words, percent, key, text, whole=True), wanted)
+        return one_each(shingle_sets(docs, common, words, percent, key, text, whole=True), wanted)
 
     def decide(pairs: DataFrame) -> DataFrame:
         return written(verified(pairs, prefixes, written(whole_sets(pairs), "candidate-sets"), percent).distinct(), "similar-pairs")

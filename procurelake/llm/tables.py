@@ -1,10 +1,15 @@
-"""Reading corpus tables, splitting them into folds, and cutting long lineages."""
+"""Reading corpus tables, splitting them into folds, counting, and cutting long lineages."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelake.llm import arrays
 from procurelake.sources.files import scratch_folder
 from procurelake.sources.logs import read_table
 
@@ -28,3 +33,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def tally(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> np.ndarray:
+    """Sums, over all texts, of numbers from 0 to ``size - 1`` that ``count``
+    lists: one array of fixed size, however many texts there are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for part in arrays.texts(batch.column(0), lower=True):
+                total += np.bincount(count(part), minlength=size)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["cell", "n"])
+
+    found = docs.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size)
+    out[found["cell"].astype(int)] = found["n"]
+    return out
