@@ -32,11 +32,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm import arrays
-from procurelake.llm.tables import read_documents, tally, written
+from procurelake.llm.tables import cell_counts, read_documents, written
 from procurelake.operators.joins import bounded_broadcast
 
 COUNT_BITS = 21          # of the table of counts that tells common shingles
-COMMON = 50              # times above the average count from which a shingle is common
+COMMON = 50              # occurrences beyond the usual count that make a shingle common
 COMBINED = 3             # shingles in a combination
 # Sets up to the first size stay indexed by single shingles; sets from the
 # second on also by combinations.  Similar sets always share one of the two.
@@ -57,10 +57,17 @@ def prefix_sizes(size: int, percent: int) -> tuple[int, int]:
 
 def common_shingles(docs: DataFrame, words: int, text: str) -> np.ndarray:
     """For each value of a shingle's first bits, whether such shingles are common."""
-    counts = tally(docs, text, 1 << COUNT_BITS,
-                   lambda part: (part.words().grams(words)[1] >> np.uint64(64 - COUNT_BITS)).astype(np.int64))
-    average = counts.mean()
-    return counts > average + 6 * np.sqrt(average) + COMMON
+    size = 1 << COUNT_BITS
+    counts = written(cell_counts(docs, text, size, lambda part: first_bits(part.words().grams(words)[1])), "shingle-counts")
+    average = (counts.agg(F.sum("n")).first()[0] or 0) / size
+    found = counts.where(F.col("n") > average + 6 * average ** 0.5 + COMMON).select("cell").toPandas()  # a small part of the cells
+    common = np.zeros(size, bool)
+    common[found["cell"].astype(int)] = True
+    return common
+
+
+def first_bits(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
 def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, key: str, text: str, whole: bool) -> DataFrame:
@@ -76,7 +83,7 @@ def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, k
                 at, gram = found.grams(words)
                 # 63 bits of each hash; the sign bit puts rare shingles before common ones.
                 value = (gram >> np.uint64(1)).view(np.int64)
-                value[~common.value[(gram >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]] |= np.int64(-1 << 63)
+                value[~common.value[first_bits(gram)]] |= np.int64(-1 << 63)
                 bounds = np.searchsorted(found.text[at], np.arange(len(part) + 1))
                 nodes, sizes, singles, rares, kept = [], [], [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):

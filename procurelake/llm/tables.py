@@ -35,9 +35,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def tally(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> np.ndarray:
-    """Sums, over all texts, of numbers from 0 to ``size - 1`` that ``count``
-    lists: one array of fixed size, however many texts there are."""
+def cell_counts(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> DataFrame:
+    """(cell, n): how often, over all texts, ``count`` lists each number from 0
+    to ``size - 1``.  At most ``size`` rows, however many texts there are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
@@ -47,7 +47,12 @@ def tally(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts],
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["cell", "n"])
 
-    found = docs.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    return docs.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def tally(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> np.ndarray:
+    """The same counts as one array on the driver, for a small ``size``."""
+    found = cell_counts(docs, text, size, count).toPandas()
     out = np.zeros(size)
     out[found["cell"].astype(int)] = found["n"]
     return out

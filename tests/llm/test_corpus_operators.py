@@ -41,6 +41,10 @@ def test_near_duplicate_groups(spark, odd_docs):
             for _ in range(rnd.randint(0, 3)):
                 copy[rnd.randrange(size)] = "new"
             docs.append((len(docs), " ".join(copy)))
+    # Many texts with one passage in common, some of them little else.
+    passage = " ".join(f"p{i}" for i in range(40))
+    for i in range(150):
+        docs.append((len(docs), passage + "".join(f" own{i % 140}x{j}" for j in range(i % 30))))
     docs += [(len(docs), None), (len(docs) + 1, " ")]
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id bigint, text string"), 4, 85).collect()
     assert sorted(map(tuple, got)) == groups_by_hand(docs, 4, 85)
