@@ -147,19 +147,30 @@ def similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return (100 * a >= percent * b) & (100 * b >= percent * a)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
-    def both(table: DataFrame, left: DataFrame) -> DataFrame:
-        return left.join(table.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("shingles").alias("set_a")), "a").join(
-            table.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("shingles").alias("set_b")), "b")
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both sets and their sizes."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                       F.col("shingles").alias(f"set_{side}")), side)
+    return pairs
 
-    needed = -F.floor(-(F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+
+def needed_overlap(percent: int) -> Column:
+    return -F.floor(-(F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+
+
+def possible_pairs(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes leave room for enough overlap."""
     # Up to the smaller of the two last shingles both prefixes are complete.
     limit = F.least(F.element_at("set_a", -1), F.element_at("set_b", -1))
     rest = F.least(*(F.col(f"size_{x}") - F.size(F.filter(f"set_{x}", lambda s: s <= F.col("limit"))) for x in "ab"))
-    possible = both(sets, pairs).withColumn("limit", limit).where(
-        F.size(F.array_intersect("set_a", "set_b")) + rest >= needed).select("a", "b")
-    return both(full_sets, possible).where(F.size(F.array_intersect("set_a", "set_b")) >= needed).select("a", "b")
+    return with_sets(pairs, prefixes).withColumn("limit", limit).where(
+        F.size(F.array_intersect("set_a", "set_b")) + rest >= needed_overlap(percent)).select("a", "b")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets overlap enough."""
+    return with_sets(pairs, sets).where(F.size(F.array_intersect("set_a", "set_b")) >= needed_overlap(percent)).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -204,7 +215,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         return one_each(shingle_sets(docs, common, words, percent, key, text, whole=True), wanted)
 
     def decide(pairs: DataFrame) -> DataFrame:
-        return written(verified(pairs, prefixes, written(whole_sets(pairs), "candidate-sets"), percent).distinct(), "similar-pairs")
+        possible = written(possible_pairs(pairs, prefixes, percent), "possible-pairs")
+        return written(similar_pairs(possible, written(whole_sets(possible), "candidate-sets"), percent), "similar-pairs")
 
     links = decide(compared)
     groups = components(links)
