@@ -118,26 +118,26 @@ def hash_of(values: np.ndarray) -> np.uint64:
 
 
 def index(sets: DataFrame) -> DataFrame:
-    """(entry, before, node, size, low, high) for all index entries that several
-    nodes share, with the smallest and largest of these, and the node's entry
-    before this one.
+    """(entry, before, rest, node, size, low, high) for all index entries that
+    several nodes share, with the smallest and largest of these, the node's entry
+    before this one, and how many shingles it can share if this is the first.
 
     The first shingle that two similar sets share is among the first ``alone`` of
     both.  If it is common, all that they share is common, so both have fewer rare
     shingles than ``alone`` and share a combination of common ones."""
     alone = F.when(F.col("size") <= SINGLE_UP_TO, F.col("alone")).otherwise(F.least("alone", "rare"))
 
-    def listed(table: DataFrame, entries: Column) -> DataFrame:
+    def listed(table: DataFrame, entries: Column, passed: int) -> DataFrame:
         return table.select("node", "size", entries.alias("entries")).select(F.inline(F.transform("entries", lambda e, i: F.struct(
-            e.alias("entry"), F.get("entries", i - 1).alias("before")))), "node", "size")
+            e.alias("entry"), F.get("entries", i - 1).alias("before"), (F.col("size") - i * passed).alias("rest")))), "node", "size")
 
-    by_single = listed(sets, F.slice("shingles", F.lit(1), alone))
+    by_single = listed(sets, F.slice("shingles", F.lit(1), alone), passed=1)
     crowded = sets.where((F.col("rare") < F.col("alone")) & (F.col("size") >= COMBINED_FROM)).select(
         "node", "size", F.slice("shingles", F.col("rare") + 1, F.size("shingles")).alias("common"))
     last = F.greatest(F.size("common") - COMBINED + 1, F.lit(0))
     triples = F.transform(F.slice("common", F.lit(1), last), lambda s, i: F.xxhash64(
         s, *(F.get("common", i + j) for j in range(1, COMBINED))))
-    entries = by_single.union(listed(crowded, triples))
+    entries = by_single.union(listed(crowded, triples, passed=0))
     shared = written(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
         F.col("low") < F.col("high")), "shared-entries")
     return written(entries.join(bounded_broadcast(shared, BROADCAST_ENTRIES), "entry").distinct(), "index-entries")
@@ -220,14 +220,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
 
     links = decide(compared)
     groups = components(links)
-    placed = entries.select("entry", "before", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    placed = entries.select("entry", "before", "rest", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = placed.groupBy("entry").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
     placed = written(placed.join(mixed.select("entry"), "entry", "left_semi"), "open-entries")
-    other = placed.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("before", "node", "size", "group")))
+    other = placed.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("before", "rest", "node", "size", "group")))
     open_pairs = placed.join(other, "entry").where(
         (F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
         # Sets that also share the entry before this one have met there.
         & F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
+        & ((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size")))
         & similar_sizes(F.col("size"), F.col("other_size"), percent)).select(
         F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
     more = decide(written(open_pairs, "open-pairs"))
