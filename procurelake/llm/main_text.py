@@ -3,8 +3,8 @@
 Every paragraph earns points for its length and its commas, less the share of
 its text inside links, and passes them to the elements around it, in full to its
 container and less to each element further out.  The container with the most
-points is the article; siblings that score nearly as well or hold running text
-are kept with it.  Menus, headers, footers, side bars, forms, notices, adverts
+points is the heart of the article.  All that stands beside it, up to the
+outermost article or main element around it, is kept unless it is mostly links.  Menus, headers, footers, side bars, forms, notices, adverts
 and reader comments are left out by element and by class or id.
 
 Null and empty pages give an empty text, as do pages without running text;
@@ -46,7 +46,7 @@ FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner
  notice notices pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor
  sponsored subscribe subscription tags toolbar widget""".split())
 
-SIBLING_SHARE = 0.2   # of the best score that lets a sibling stay
+SIBLING_SHARE = 0.2   # of the best score that lets a sibling stay, however many links it has
 OUTWARD = (1.0, 0.5, 0.25, 0.125)  # share of a paragraph's points by distance
 
 
@@ -67,6 +67,7 @@ class Page:
     def __init__(self, html: str):
         self.tag, self.parent, self.last, self.out = ["html"], [-1], [0], [False]
         self.pieces: list[tuple[int, str]] = []  # (element, text); empty text breaks a block
+        self.text: dict[int, list[int]] = {}  # by block element: characters, commas, characters in links
         self._read(html)
 
     def _open(self, tag: str, attributes: str, parent: int) -> int:
@@ -126,7 +127,7 @@ class Page:
 
     def scores(self) -> list[float]:
         """Points of each element, from the paragraphs inside it."""
-        text: dict[int, list[int]] = {}  # by block element: characters, commas, characters in links
+        text = self.text
         for node, piece in self.pieces:
             if not piece:
                 continue
@@ -152,15 +153,40 @@ class Page:
                 node = self.parent[node]
         return points
 
+    def way_out(self, node: int) -> list[tuple[int, int]]:
+        """(element, its parent) from ``node`` to the outermost article or main
+        element around it, or one step if there is none."""
+        steps, enough = [], 1
+        while node > 0 and self.tag[node] not in ("body", "html"):
+            steps.append((node, self.parent[node]))
+            node = self.parent[node]
+            if self.tag[node] in ("article", "main"):
+                enough = len(steps)
+        return steps[:enough]
+
+    def mostly_text(self, first: int, last: int) -> bool:
+        """Whether at most half of the text in these elements is in links."""
+        sums = [self.text[n] for n in range(first, last + 1) if n in self.text]
+        return 2 * sum(s[2] for s in sums) <= sum(s[0] for s in sums)
+
     def main_text(self) -> str:
         points = self.scores()
         best = max(range(len(points)), key=points.__getitem__)
         if points[best] <= 0:
             return ""
         kept = [(best, self.last[best])]
-        if best and self.tag[best] != "body":
-            kept += [(n, self.last[n]) for n in range(1, len(points)) if self.parent[n] == self.parent[best] and n != best
-                     and not self.out[n] and points[n] >= SIBLING_SHARE * points[best]]
+        for inner, outer in self.way_out(best):
+            loose = self.mostly_text(outer, outer)
+            if loose:
+                kept.append((outer, outer))
+            child = outer + 1
+            while child <= self.last[outer]:
+                last = self.last[child]
+                # Inline elements are part of the text that stands directly in the outer element.
+                if child != inner and not self.out[child] and (points[child] >= SIBLING_SHARE * points[best] or (
+                        loose if self.tag[child] in INLINE else self.mostly_text(child, last))):
+                    kept.append((child, last))
+                child = last + 1
         words: list[str] = []
         for node, piece in self.pieces:
             if any(a <= node <= b for a, b in kept):

@@ -87,6 +87,8 @@ def test_best_fit_wastes_little():
     ("<body><div id='side-bar sidebar'><p>" + "junk, " * 50 + "</p></div><div><p>Real text, long enough.</p></div></body>",
      "Real text, long enough."),
     ("<div><script>var a='<p>no</p>'</script><p>yes</p>", "yes"),
+    ("<main><h1>Title</h1><article><p>Lead<div>" + "<p>Long, long, long text." * 5 + "</div>See <a href=x>this</a> too.<ul><li><a href=y>More</a></ul>"
+     "<section><p>Short.</section><p>End</article></main>", "Title Lead" + " Long, long, long text." * 5 + " See this too. Short. End"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
