@@ -4,7 +4,8 @@ the text itself repeats.
 For several run lengths, rolling hashes over whole texts find every run of
 words that occurs more than once in its text; the share of characters covered
 by such runs is compared with a limit per length.  Short runs repeat by chance
-in ordinary prose, so their limits are higher.  Characters in repeated lines
+in ordinary prose, the more the longer it is, so their limits are higher and
+only repeats within one stretch of the text count; the stretches cover it all.  Characters in repeated lines
 and the density of symbol characters are limited in the same way.
 
 Null and empty texts have no words and fail; repeated rows are judged one by
@@ -24,6 +25,7 @@ from procurelake.llm.tables import read_documents
 
 # Largest share of word characters inside repeated runs of so many words.
 RUN_LIMITS = {2: 0.6, 3: 0.45, 5: 0.3, 10: 0.25}
+STRETCH, SHORT_RUN = 5_000, 3  # words in a stretch; longest run that is compared within stretches
 LINE_LIMIT = 0.3      # share of word characters inside lines that repeat an earlier one
 SYMBOL_LIMIT = 0.05   # symbol characters per word character
 MIN_WORDS = 10
@@ -35,9 +37,13 @@ _IS_SYMBOL[list(SYMBOLS)] = True
 
 
 def repeated_words(words: arrays.Words, n: int) -> np.ndarray:
-    """Whether each word lies in a run of n words found twice or more in its text."""
+    """Whether each word lies in a run of n words found twice or more in its
+    text, or for short runs in its stretch of the text."""
     at, gram = words.grams(n)
-    key = gram ^ arrays.mix(words.text[at].astype(np.uint64) + np.uint64(1))
+    part = words.text[at] + 1
+    if n <= SHORT_RUN:
+        part += (at - words.bounds[part - 1]) // STRETCH << 32
+    key = gram ^ arrays.mix(part.astype(np.uint64))
     ordered = np.sort(key)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     steps = np.zeros(len(words) + 1, np.int64)
