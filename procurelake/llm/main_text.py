@@ -25,8 +25,8 @@ from procurelake.sources.logs import read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NO_DISPLAY = re.compile(r"display\s*:\s*none")
 
 # Elements whose content is never part of an article.
 LEFT_OUT = frozenset("""aside button canvas dialog embed fieldset figure footer form head header iframe input menu nav
@@ -41,22 +41,28 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
         "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table body html div article section main".split())
 # Words in a class, id or role that mark page furniture.
-FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments
+FURNITURE = """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments
  consent contentinfo cookie cookies disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter
  notice notices pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor
- sponsored subscribe subscription tags toolbar widget""".split())
+ sponsored subscribe subscription tags toolbar widget""".split()
+# Such words may be joined with each other, with numbers and with these, as in "site-footer" or "comment-list";
+# in other compounds, as in "has-sidebar", they say something about the element's surroundings.
+PLACES = "site page main global top bottom side primary secondary".split()
+PARTS = "area bar box button buttons container form inner item items link links list section slot wrap wrapper".split()
+FURNITURE_NAME = re.compile(r"(?:(?:{0})[-_]+)*(?:{1})(?:[-_]*[0-9]+|[-_]+(?:{1}|{2}))*".format(*map("|".join, (PLACES, FURNITURE, PARTS))))
 
 SIBLING_SHARE = 0.2   # of the best score that lets a sibling stay, however many links it has
 OUTWARD = (1.0, 0.5, 0.25, 0.125)  # share of a paragraph's points by distance
 
 
 def is_furniture(attributes: str) -> bool:
-    if not attributes:
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    for m in NAMES.finditer(attributes):
-        if FURNITURE.intersection(re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())):
+    for m in ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        if (name == "hidden" and value != "false") or (name == "aria-hidden" and value == "true"):
+            return True
+        if name == "style" and NO_DISPLAY.search(value):
+            return True
+        if name in ("class", "id", "role") and any(map(FURNITURE_NAME.fullmatch, value.split())):
             return True
     return False
 

@@ -43,6 +43,13 @@ def test_repetition_handles_odd_rows(odd_docs):
     assert repetition.repetition_measures(odd_docs.limit(0)).count() == 0
 
 
+def test_long_texts_may_use_common_words_again():
+    rnd = random.Random(8)
+    long = " ".join(rnd.choices([f"w{i}" for i in range(300)], k=60_000))
+    found = [repetition.measure(part) for part in arrays.texts(pa.array([long, "buy it now " * 20_000]))]
+    assert np.concatenate([f["kept"] for f in found]).tolist() == [True, False]
+
+
 def test_tokens_equal_the_tokenizer(tokenizer):
     rnd = random.Random(2)
     parts = ["'", "s", "re", "'ll", " ", "  ", "\n", "a", "é", "7", "½", "!", "\xa0", "　", "🙂", "\x85", "<|endoftext|>"]
@@ -89,6 +96,8 @@ def test_best_fit_wastes_little():
     ("<div><script>var a='<p>no</p>'</script><p>yes</p>", "yes"),
     ("<main><h1>Title</h1><article><p>Lead<div>" + "<p>Long, long, long text." * 5 + "</div>See <a href=x>this</a> too.<ul><li><a href=y>More</a></ul>"
      "<section><p>Short.</section><p>End</article></main>", "Title Lead" + " Long, long, long text." * 5 + " See this too. Short. End"),
+    ("<div class='post overflow-hidden has-sidebar' style='overflow:hidden'><p>Kept, all of it.</p></div><div hidden><p>no</p></div>"
+     "<div class='comment-list'><p>no</p></div><div id=site-footer><p>no</p></div><div style='display: none'><p>no</p></div>", "Kept, all of it."),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
