@@ -7,7 +7,8 @@ shared window, and comparing the words around each hit confirms it exactly.
 Items shorter than a window are looked up whole.
 
 Null and empty texts have no words and no hits; repeated rows each get their
-result; of repeated items every id counts; very long texts are read whole;
+result; of repeated items every id counts; items without an id count but are
+not listed; very long texts are read whole;
 without items nothing is contaminated; an empty table gives an empty result.
 All work is done by SQL functions.
 """
@@ -100,7 +101,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                                F.size("words").alias("at"), F.lit(None).cast("array<bigint>").alias("words"))).cast(f"array<{HIT}>")
     marks = with_fingerprints(rows, window, run, short).select("key", "content", F.inline(F.concat(summary, "hits")))
     met = marks.join(bounded_broadcast(table, BROADCAST_FINGERPRINTS), ["fingerprint", "width"], "left").where(
-        F.col("item").isNotNull() | (F.col("width") == 0))
+        F.col("item_windows").isNotNull() | (F.col("width") == 0))
     own = windows_of(F.col("words"), F.col("width"))
     shared = F.filter(F.transform(own, lambda w, i: F.when(F.array_contains("item_windows", w), F.col("at") + i)),
                       lambda at: at.isNotNull())

@@ -80,6 +80,13 @@ def test_contamination(spark, odd_docs):
     assert decontamination.find_contamination(odd_docs, odd_docs.limit(0), item="doc_id").where("n_hit = 0").count() == odd_docs.count()
 
 
+def test_items_without_an_id_count(spark):
+    text = "one two three four five six seven eight nine ten eleven"
+    row = decontamination.find_contamination(spark.createDataFrame([(1, "so " + text)], "doc_id int, text string"),
+                                             spark.createDataFrame([(None, text)], "item_id int, text string")).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (12, 11, [])
+
+
 @pytest.mark.parametrize("text, found", [
     ("mail a.b@c.example or +1 (555) 010-9999", "email:5:18,phone:22:39"),
     ("é 10.0.0.255 and 10.0.0.256", "ip:2:12"),
