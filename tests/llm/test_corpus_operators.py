@@ -101,6 +101,18 @@ def test_personal_data_rules(spark, text, found):
     assert (row.clean == text) == (found == "")
 
 
+def test_personal_data_beyond_the_rules(spark):
+    # Made-up numbers and addresses.
+    words = "call me under this or write to the shop about your order from last week".split()
+    docs = spark.createDataFrame([(i, " ".join(random.Random(i).choices(words, k=40))) for i in range(300)], "doc_id int, text string")
+    personal = ["(555) 123-4567", "555-123-4567", "4111.1111.1111.1111", "josé@post.example"]
+    others = ["4111.1111.1111.1112", "2024-03-15 10:30", "1,234,567.89", "10.15.7.1234567", "lib@latest"]
+    probe = spark.createDataFrame([(f"we had {v} here",) for v in personal + others], "text string")
+    rows = personal_data.with_personal_data(probe, personal_data.train(docs)).collect()
+    assert not any(r.personal_data_by_rule for r in rows)
+    assert [r.text[s.start:s.stop] for r in rows for s in r.personal_data] == personal
+
+
 def test_secret_ledger_scans_each_content_once(spark, scratch_dir, odd_docs):
     path = scratch_dir + "/ledger"
     first = spark.createDataFrame([(1, 'token = "abcdef1234"'), (2, 'token = "abcdef1234"'), (3, None)], "doc_id int, text string")
