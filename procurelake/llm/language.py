@@ -167,4 +167,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     held_out = fold("doc_id", FOLDS) == HELD_OUT
     found = identify_languages(docs, train(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.map_entries("mixture").alias("mixture"))
