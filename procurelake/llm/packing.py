@@ -35,7 +35,7 @@ from procurelake.llm.tokens import shared_encoder
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CHUNK_BYTES = 8 << 20  # larger chunks hold fewer distinct pieces in all
+CHUNK_BYTES = 1 << 20  # of text tokenised at once; workers run side by side
 
 
 def cut(total: int, size: int) -> list[tuple[int, int]]:
