@@ -194,7 +194,7 @@ def descriptive_columns() -> dict[str, Column]:
     }
 
 
-def _amount(name: str) -> Column:
+def amount(name: str) -> Column:
     chosen = F.col(name)
     return F.when(chosen.isNull(), F.lit(0).cast("decimal(38,6)")).otherwise(J.as_decimal(chosen))
 
@@ -224,8 +224,8 @@ def golden_purchases(fused: DataFrame, rescue: DataFrame, units: DataFrame, code
         "numero_processo": process_number_expr(),
         "lei_14133": J.truthy(_m("pertence14133")) | (F.col("origem_master") == F.lit("PNCP")),
         "uasg": T.trim_ws(_text_or_empty(F.col("_uasg"))),
-        "valor_estimado": _amount("_vest"),
-        "valor_homologado": _amount("_vhom"),
+        "valor_estimado": amount("_vest"),
+        "valor_homologado": amount("_vhom"),
     })
     with_mod = with_modality(base, rescue, codes)
     unit_dim = bounded_broadcast(units.select(F.col("codigo").alias("uasg"), F.col("sigla").alias("_sigla"), F.col("nome").alias("_nome")))
