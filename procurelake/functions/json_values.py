@@ -81,6 +81,18 @@ def _strip_decimal_zeros(text: Column) -> Column:
     return F.regexp_replace(no_zeros, r"\.$", "")
 
 
+# Tokens of compact JSON: a string, or anything between strings, commas and brackets.
+JSON_TOKEN = r'("(?:[^"\\]|\\.)*"|[-+.0-9A-Za-z]+|[^"])'
+
+
+def plain_numbers(json: Column) -> Column:
+    """Compact JSON with every number in its shortest decimal form (``1.0E2`` -> ``100``)."""
+    def plain(token: Column) -> Column:
+        return F.when(token.rlike("^-?[0-9]"), F.coalesce(_strip_decimal_zeros(token.try_cast("decimal(38,18)").cast("string")), token)).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(JSON_TOKEN), 1), plain), "")
+
+
 def as_text(v: Column | str) -> Column:
     """A JSON value as text: strings unchanged, numbers in their shortest decimal
     form (``250.0`` -> ``250``, ``12.50`` -> ``12.5``), booleans as ``true`` /

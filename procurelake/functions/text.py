@@ -75,11 +75,12 @@ def format_process_number(c: Column | str, prefix: str = "23347") -> Column:
 
 def url_param(url: Column | str, name: str) -> Column:
     """First non-empty value of query parameter ``name``, percent-decoded with
-    ``+`` kept as a plus sign; NULL when there is none."""
+    ``+`` and malformed escapes kept as they are; NULL when there is none."""
     col = _col(url)
     values = F.regexp_extract_all(col, F.lit(f"[?&]{name}=([^&#]*)"), 1)
     first = F.get(F.filter(values, lambda x: x != F.lit("")), 0)
-    return F.try_url_decode(F.replace(first, F.lit("+"), F.lit("%2B")))
+    literal = F.regexp_replace(F.replace(first, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.try_url_decode(literal)
 
 
 def split_code_label(c: Column | str) -> tuple[Column, Column]:

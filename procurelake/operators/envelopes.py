@@ -28,9 +28,11 @@ def parse_attempts(log: DataFrame) -> DataFrame:
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit("]"))), "$", "array<variant>")
     closed = F.rtrim("content", F.lit(" \t\n\r")).endswith("}")
-    with_doc = log.withColumn(
-        "doc", F.when(F.col("content").rlike(OBJECT_START) & closed & (F.size(elements) == 1), F.get(elements, 0))
-    )
+    # Generated, so that later filters read the parsed value and do not parse again.
+    parsed = log.select("*", F.explode(F.array(elements)).alias("_parsed"))
+    with_doc = parsed.withColumn(
+        "doc", F.when(F.col("content").rlike(OBJECT_START) & closed & (F.size("_parsed") == 1), F.get("_parsed", 0))
+    ).drop("_parsed")
     return with_doc.withColumns(
         {
             "is_object": F.col("doc").isNotNull(),

@@ -33,6 +33,14 @@ def _zero() -> Column:
     return F.lit(0).cast(DEC)
 
 
+def exact_total(quantity: str, price: str) -> Column:
+    """Sum of products with all their twelve places, rounded once at the end.  Only
+    factors of a trillion or more are rounded before."""
+    a, b = F.col(quantity), F.col(price)
+    product = F.coalesce((a.try_cast("decimal(18,6)") * b.try_cast("decimal(19,6)")).cast("decimal(38,12)"), (a * b).try_cast("decimal(38,12)"))
+    return F.sum(product).cast(DEC)
+
+
 def _exact_date(text: Column) -> Column:
     """A ``yyyy-MM-dd`` text naming a real date, else NULL."""
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
@@ -57,7 +65,7 @@ def purchase_item_reconciliation_of(purchase_table: DataFrame, item_table: DataF
         item_table.filter(F.col("id_compra").isNotNull() & (F.col("id_compra") != F.lit("")))
         .groupBy("id_compra")
         .agg(F.count("*").alias("items"),
-             F.sum(F.col("quantidade") * F.col("valor_homologado")).cast(DEC).alias("items_total"))
+             exact_total("quantidade", "valor_homologado").alias("items_total"))
     )
     heads = purchase_table.select("id_compra", F.col("valor_homologado").alias("purchase_value"), F.lit(True).alias("_in"))
     joined = heads.join(per_purchase, "id_compra", "full")
@@ -107,7 +115,7 @@ def supplier_awards_of(item_table: DataFrame) -> DataFrame:
     return item_table.filter(F.col("fornecedor_cnpj") != F.lit("")).groupBy("fornecedor_cnpj").agg(
         F.count("*").alias("items"),
         F.count_distinct("id_compra").alias("purchases"),
-        F.coalesce(F.sum(F.col("quantidade") * F.col("valor_homologado")), _zero()).cast(DEC).alias("total_homologado"),
+        F.coalesce(exact_total("quantidade", "valor_homologado"), _zero()).alias("total_homologado"),
     )
 
 

@@ -21,17 +21,19 @@ from procurelake.operators.sequence import with_previous
 from procurelake.sources import logs
 
 PNCP_PURCHASES = "temp_compras_14133"
+# Numbers written with an exponent keep another JSON form; pages that may hold one are told by this.
+EXPONENT = "[0-9][eE][-+]?[0-9]"
 
 
 def successful_attempt_records(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(successful attempts, their records).  Attempts are distinct by id with
     ``dataset, file_name, fetched_at``; records are ``attempt_id, pos, record``
-    (variant), re-delivered copies dropped."""
+    (variant) and whether the page may hold numbers with exponents."""
     parsed = E.parse_attempts(log).filter(F.col("ok"))
     attempts = parsed.select("attempt_id", "dataset", "file_name", "fetched_at").dropDuplicates(["attempt_id"])
     records = parsed.select(
         "attempt_id", "dataset", "file_name", "fetched_at",
-        F.posexplode(E.records_array("doc")).alias("pos", "record"),
+        F.col("content").rlike(EXPONENT).alias("exponents"), F.posexplode(E.records_array("doc")).alias("pos", "record"),
     )
     return attempts, records
 
@@ -43,7 +45,8 @@ def record_changes_of(log: DataFrame) -> DataFrame:
     pairs = with_previous(attempts, ["dataset", "file_name"], ["fetched_at", "attempt_id"], ["attempt_id"]).filter(
         "has_prev").select("dataset", "file_name", "attempt_id", F.col("prev_attempt_id").alias("previous_attempt_id"))
     counts = (
-        records.select("attempt_id", "pos", F.to_json("record").alias("rec"))
+        records.select("attempt_id", "pos", F.when(F.col("exponents"), J.plain_numbers(F.to_json("record"))).otherwise(
+            F.to_json("record")).alias("rec"))
         .dropDuplicates(["attempt_id", "pos"])
         .groupBy("attempt_id", "rec").agg(F.count("*").alias("c"))
     )

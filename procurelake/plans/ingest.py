@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelake.operators import envelopes as E
@@ -33,12 +33,12 @@ ITEM_PATHS = {
 Prepare = Callable[[DataFrame], DataFrame]
 
 
-def lake_with(spark: SparkSession, folder: str, out_log: str) -> DataFrame:
-    """The given attempt logs plus everything appended to ``out_log`` so far."""
-    base = logs.read_logs(spark, folder)
+def with_appended(stored: DataFrame, out_log: str) -> DataFrame:
+    """The stored attempts plus everything appended to ``out_log`` so far, as one
+    source; nothing is copied."""
     if not files.exists(out_log):
-        return base
-    return base.unionByName(spark.read.schema(logs.LOG_SCHEMA).parquet(out_log).select(*logs.LOG_COLUMNS))
+        return stored
+    return stored.unionByName(stored.sparkSession.read.schema(logs.LOG_SCHEMA).parquet(out_log).select(*logs.LOG_COLUMNS))
 
 
 def next_page_tasks(attempts: DataFrame) -> DataFrame:
@@ -63,32 +63,57 @@ def append_attempts(spark: SparkSession, fetched: DataFrame, out_log: str, base_
     return spark.read.schema(logs.LOG_SCHEMA).parquet(round_dir).select(*logs.LOG_COLUMNS)
 
 
+def stored_chains(fresh: DataFrame, following: DataFrame) -> DataFrame:
+    """The requests that follow fresh stored pages, numbered by ``page``, where
+    pages that follow each other without a gap have the same ``family`` and ``chain``."""
+    number = E.page_number("after")
+    family = F.regexp_replace("after", r"_p\d+(\.json)?$", "")
+    numbered = following.join(fresh.withColumnRenamed("file_name", "after"), ["dataset", "after"], "left_semi").withColumns(
+        {"family": family, "page": number})
+    place = F.row_number().over(Window.partitionBy("dataset", "family").orderBy("page"))
+    return numbered.withColumn("chain", F.col("page") - place)
+
+
+def behind_stored_pages(planned: DataFrame, chains: DataFrame) -> DataFrame:
+    """All requests that follow from planned pages over fresh stored ones, in one step."""
+    chain = ["dataset", "family", "chain"]
+    starts = planned.select("dataset", F.col("file_name").alias("after")).join(chains, ["dataset", "after"]).groupBy(*chain).agg(
+        F.min("page").alias("first"))
+    return chains.join(starts, chain).filter("page >= first").select("dataset", "file_name", "url")
+
+
 def run_requests(spark: SparkSession, lake: DataFrame, tasks: DataFrame, transport: Callable[[dict], tuple],
-                 out_log: str, as_of: dt.datetime, partitions: int = 8, prepare: Prepare | None = None,
-                 clock: str | None = None, sleep: bool = True) -> DataFrame:
+                 out_log: str, as_of: dt.datetime, prepare: Prepare | None = None, requests_log: str | None = None,
+                 **fetch_options) -> DataFrame:
     """Fetch the requests whose stored page is not fresh, and follow all further
-    pages, of fetched pages as well as of fresh stored ones, until none remains."""
+    pages, of fetched pages as well as of fresh stored ones, until none remains.
+    Every file is planned once; with ``requests_log`` each planned file is noted
+    there, and whether its stored page was reused."""
     page = ["dataset", "file_name"]
-    stored = files.scratch_folder(spark, "stored-pages")
-    planning.flag_fresh(lake, as_of).filter("fresh").select(*page).write.parquet(files.join(stored, "fresh"))
-    next_page_tasks(lake).write.parquet(files.join(stored, "next"))
-    fresh, stored_next = (spark.read.parquet(files.join(stored, t)) for t in ("fresh", "next"))
-    planned = tasks
+    scratch = files.scratch_folder(spark, "requests")
+    requests_log = requests_log or files.join(scratch, "planned")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = files.join(scratch, f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    fresh = kept(planning.flag_fresh(lake, as_of).filter("fresh").select(*page), "fresh")
+    chains = kept(stored_chains(fresh, next_page_tasks(lake)), "chains")
     base_id = lake.agg(F.max("attempt_id")).first()[0] or 0
-    written_all = None
+    written_all, planned = None, tasks
     while True:
-        reused = planned.join(fresh, page, "left_semi").select("dataset", F.col("file_name").alias("after"))
-        pending = planned.join(fresh, page, "left_anti")
+        everything = planned.unionByName(behind_stored_pages(planned, chains), allowMissingColumns=True).dropDuplicates(page)
+        if written_all is not None:
+            everything = everything.join(spark.read.parquet(requests_log).select(*page), page, "left_anti")
+        everything = kept(everything.join(fresh.withColumn("reused", F.lit(True)), page, "left").na.fill(False, ["reused"]), "round")
+        everything.select(*page, "reused").write.mode("append").parquet(requests_log)
+        pending = everything.filter("not reused").drop("reused")
         batch = prepare(pending) if prepare else pending
-        written = append_attempts(spark, api.fetch_pages(batch, transport, partitions, clock=clock, sleep=sleep),
-                                  out_log, base_id)
+        written = append_attempts(spark, api.fetch_pages(batch, transport, **fetch_options), out_log, base_id)
         written_all = written if written_all is None else written_all.unionByName(written)
         base_id = max(base_id, written.agg(F.max("attempt_id")).first()[0] or base_id)
-        following = next_page_tasks(written).unionByName(stored_next.join(reused, ["dataset", "after"], "left_semi"))
-        # Written, so that a long list of pages does not grow the plan of each round.
-        path = files.join(stored, f"planned-{uuid.uuid4().hex}")
-        following.drop("after").dropDuplicates(page).write.parquet(path)
-        planned = spark.read.parquet(path)
+        planned = kept(next_page_tasks(written).drop("after"), "next")
         if planned.isEmpty():
             return written_all
 
@@ -161,24 +186,33 @@ def wave_tasks(spark: SparkSession, lake: DataFrame, units: DataFrame, wave: int
     return out
 
 
-def run_waves(spark: SparkSession, folder: str, transport: Callable[[dict], tuple], out_log: str,
+def run_waves(spark: SparkSession, stored: DataFrame, units: DataFrame, transport: Callable[[dict], tuple], out_log: str,
               as_of: dt.datetime, waves: tuple[int, ...] = (1, 2, 3), datasets: tuple[str, ...] | None = None,
-              **fetch_options) -> DataFrame:
-    """Run ingestion waves in order, each planned from the lake as left by the
-    previous one; ``datasets`` restricts the requests to some lake folders.
-    Returns the attempts appended."""
-    units = logs.read_units(spark, folder)
+              **options) -> DataFrame:
+    """Run ingestion waves in order over the ``stored`` attempts, each planned from
+    the lake as left by the previous one; ``datasets`` restricts the requests to
+    some lake folders.  Returns the attempts appended."""
     appended = None
     for wave in waves:
-        lake = lake_with(spark, folder, out_log)
+        lake = with_appended(stored, out_log)
         tasks = wave_tasks(spark, lake, units, wave)
         if datasets:
             tasks = tasks.filter(F.col("dataset").isin(*datasets))
-        written = run_requests(spark, lake, tasks, transport, out_log, as_of, **fetch_options)
+        written = run_requests(spark, lake, tasks, transport, out_log, as_of, **options)
         appended = written if appended is None else appended.unionByName(written)
     return appended
 
 
+def run_report(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per dataset of a run: files planned, skipped because their stored page was
+    fresh, fetched and failed, and the records fetched.  ``requests`` is what the run
+    noted in its ``requests_log``, ``attempts`` what it appended."""
+    answers = E.parse_attempts(attempts).filter("ok").select("dataset", "file_name", E.result_count("doc").alias("n"))
+    return requests.join(answers, ["dataset", "file_name"], "left").groupBy("dataset").agg(
+        F.count("*").alias("planned"), F.count_if("reused").alias("skipped"), F.count("n").alias("fetched"),
+        F.count_if(~F.col("reused") & F.col("n").isNull()).alias("failed"), F.coalesce(F.sum("n"), F.lit(0)).alias("records"))
+
+
 def fetch_summary(attempts: DataFrame) -> DataFrame:
     """Per dataset: requests stored, successes, failures, records fetched and a failure flag."""
     facts = E.parse_attempts(attempts).select("dataset", "ok", E.result_count("doc").alias("n"))

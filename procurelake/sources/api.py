@@ -3,8 +3,8 @@
 ``fetch_pages`` turns a request table (``dataset, file_name, url`` plus any
 columns a transport needs) into stored attempt rows: one envelope per request
 with the URL, the extraction time and the status, exactly as the lake keeps
-them.  Requests run inside Spark tasks; the number of partitions caps how
-many run at once, which is what respects the APIs' rate limits.
+them.  Requests run inside Spark tasks, dealt out so that no feed gets more
+requests at once than its own limit.
 
 A transport is a picklable callable ``transport(task: dict) -> (http_status,
 body_text, error_name)``; ``http_transport`` is the real one.  Task-side code
@@ -18,6 +18,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ATTEMPT_SCHEMA = "dataset string, file_name string, fetched_at timestamp_ntz, content string, http_status int"
 
@@ -64,12 +65,25 @@ FEED_POLICIES: dict[str, RetryPolicy] = {
                                   contract_shapes=True),
 }
 
-# Concurrent requests per feed (partitions of the request table).
-FEED_CONCURRENCY = {
-    "temp_atas_arp": 10, "temp_atas_itens_id": 3, "temp_atas_saldos_id": 3, "temp_atas_unidades_id": 3,
-    "temp_compras_legado": 3, "temp_compras_14133": 2, "temp_itens_legado_id": 3, "temp_itens_14133_id": 3,
-    "temp_itens_natureza_despesa": 4, "temp_contratos": 15,
-}
+# How many requests a feed's API takes at once: lake folder, start of the file name, limit.
+FEED_LIMITS = [
+    ("temp_atas_arp", "", 10), ("temp_atas_itens_id", "", 3), ("temp_atas_saldos_id", "", 3), ("temp_atas_unidades_id", "", 3),
+    ("temp_compras_legado", "", 3), ("temp_compras_14133", "", 2), ("temp_itens_legado_id", "", 3), ("temp_itens_14133_id", "", 3),
+    ("temp_itens_natureza_despesa", "", 4), ("temp_contratos", "contratos_uasg_", 5), ("temp_contratos", "", 15),
+]
+
+
+def within_feed_limits(tasks: DataFrame, limits: list[tuple[str, str, int]] | None = None) -> DataFrame:
+    """Deal requests out so that a feed's lie in no more partitions than it takes
+    requests at once; a task sends its requests one after the other.  Feeds without
+    a limit of their own share one partition."""
+    slot, start = None, 1
+    for dataset, prefix, limit in FEED_LIMITS if limits is None else limits:
+        own = (F.col("dataset") == dataset) & F.col("file_name").startswith(prefix)
+        place = (F.pmod(F.xxhash64("file_name"), F.lit(limit)) + start).cast("int")
+        slot = F.when(own, place) if slot is None else slot.when(own, place)
+        start += limit
+    return tasks.repartitionById(start, F.coalesce(slot, F.lit(0)) if slot is not None else F.lit(0))
 
 
 def http_transport(timeout: float = 30.0) -> Callable[[dict], tuple]:
@@ -162,15 +176,15 @@ def _fetcher(transport: Callable[[dict], tuple], policies: dict[str, dict], cloc
     return fetch
 
 
-def fetch_pages(tasks: DataFrame, transport: Callable[[dict], tuple], partitions: int = 8,
+def fetch_pages(tasks: DataFrame, transport: Callable[[dict], tuple], partitions: int | None = None,
                 policies: dict[str, RetryPolicy] | None = None, clock: str | None = None,
                 sleep: bool = True) -> DataFrame:
     """Fetch every request of ``tasks`` (``dataset, file_name, url`` and
     optional ``stamp``, JSON of fields added to each contract record) and
-    return the attempt rows to store.  ``partitions`` bounds concurrency.
+    return the attempt rows to store.  Each feed keeps to its own limit of parallel
+    requests, or all together to ``partitions``.
     The result is not deterministic: write it once and read it back."""
-    table = {k: asdict(v) for k, v in (policies or FEED_POLICIES).items()}
+    table = {k: asdict(v) for k, v in (FEED_POLICIES if policies is None else policies).items()}
     table["__default__"] = asdict(RetryPolicy())
-    cols = [c for c in tasks.columns]
-    return tasks.select(*cols).repartition(partitions).mapInPandas(
-        _fetcher(transport, table, clock, sleep), ATTEMPT_SCHEMA)
+    dealt = tasks.repartition(partitions) if partitions else within_feed_limits(tasks)
+    return dealt.mapInPandas(_fetcher(transport, table, clock, sleep), ATTEMPT_SCHEMA)

@@ -67,6 +67,8 @@ def test_sentence_case(spark):
 
 @pytest.mark.parametrize("raw,expected", [
     ("23347.001234/2024-56", "23347.001234.2024-56"), ("99999.001234/2024-56", "99999.001234/2024-56"), ("", ""),
+    ("23347001234202456", "23347.001234.2024-56"), ("23347 001234 2024 56", "23347.001234.2024-56"),
+    ("23347.1234/2024-56", "23347.1234/2024-56"), ("Processo 12/2024", "Processo 12/2024"),
 ])
 def test_process_number(spark, raw, expected):
     row = spark.createDataFrame([(raw,)], "s string").select(T.format_process_number("s").alias("v")).first()
@@ -75,7 +77,7 @@ def test_process_number(spark, raw, expected):
 
 @pytest.mark.parametrize("url,expected", [
     ("https://x/saldo?numeroAta=00012%2F2024&x=1", "00012/2024"), ("https://x/?numeroAta=a+b", "a+b"),
-    ("https://x/?x=1", None), ("https://x/?numeroAta=&numeroAta=7", "7"),
+    ("https://x/?numeroAta=5%zz%2", "5%zz%2"), ("https://x/?numeroAta=100%25%2F1", "100%/1"), ("https://x/?x=1", None), ("https://x/?numeroAta=&numeroAta=7", "7"),
 ])
 def test_url_parameter(spark, url, expected):
     row = spark.createDataFrame([(url,)], "u string").select(T.url_param("u", "numeroAta").alias("v")).first()

@@ -37,7 +37,7 @@ def test_bi_csv_round_trip_with_awkward_text(spark, scratch_dir):
 def test_consolidation_writes_nonempty_tables_and_catalog(spark, data_dir, scratch_dir):
     folder = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch_dir, "bi")
-    report = consolidate.consolidate(spark, folder, out)
+    report = consolidate.consolidate(spark, consolidate.tables_of_folder(spark, folder), out)
     assert not report.failed
     catalog = {r.tabela: r for r in consolidate.read_catalog(spark, out).collect()}
     written = {t for t, o in report.outcomes.items() if o == "written"} - {consolidate.CATALOG_TABLE}
@@ -50,13 +50,13 @@ def test_consolidation_writes_nonempty_tables_and_catalog(spark, data_dir, scrat
 def test_failing_builder_keeps_earlier_file(spark, data_dir, scratch_dir):
     folder = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch_dir, "bi")
-    consolidate.consolidate(spark, folder, out, {"banco_compras": purchases.build_purchases})
+    consolidate.consolidate(spark, {"banco_compras": lambda: purchases.build_purchases(spark, folder)}, out)
     before = sorted(os.listdir(os.path.join(out, "banco_compras.csv")))
 
-    def broken(spark_, folder_):
+    def broken():
         raise RuntimeError("made-up failure")
 
-    report = consolidate.consolidate(spark, folder, out, {"banco_compras": broken})
+    report = consolidate.consolidate(spark, {"banco_compras": broken}, out)
     assert report.failed == ["banco_compras"]
     assert sorted(os.listdir(os.path.join(out, "banco_compras.csv"))) == before
 
@@ -153,6 +153,41 @@ def test_fetch_follows_pages_and_stores_failures(spark, scratch_dir):
     assert len(set(ids)) == 3 and min(ids) > 0
 
 
+def test_run_report_and_a_repeated_run(spark, scratch_dir):
+    page = [("temp_itens_14133_id", f"itens_1_pncp_p{i}.json", "2026-03-01 00:00:00",
+             envelope([{"a": i}], url=f"https://api.example/l?unit=1&pagina={i}", pages_left=5 - i)) for i in (1, 2, 4)]
+    lake = log(spark, [(i, *p) for i, p in enumerate(page)])
+    tasks = spark.createDataFrame([("temp_itens_14133_id", f"itens_{i}_pncp_p1.json", f"https://api.example/l?unit={i}&pagina=1", None)
+                                   for i in (1, 3)], "dataset string, file_name string, url string, stamp string")
+
+    def five_pages(task):
+        number = int(task["url"].split("pagina=")[1])
+        body = {"resultado": [{"a": number}], "paginasRestantes": 5 - number}
+        return (200, json.dumps(body), None) if "unit=1" in task["url"] else (500, None, None)
+
+    def run(stored, name):
+        noted = os.path.join(scratch_dir, name)
+        appended = ingest.run_requests(spark, stored, tasks, five_pages, noted + "-log", dt.datetime(2026, 3, 31), requests_log=noted,
+                                       clock="2026-03-31T12:00:00", sleep=False)
+        return appended, [tuple(r) for r in ingest.run_report(spark.read.parquet(noted), appended).collect()]
+
+    appended, report = run(lake, "first")  # pages 1, 2 and 4 are stored, 3 and 5 are not, and unit 3 fails
+    assert report == [("temp_itens_14133_id", 6, 3, 2, 1, 2)]
+    assert run(lake.unionByName(appended), "second")[1] == [("temp_itens_14133_id", 6, 5, 0, 1, 0)]
+
+
+def test_requests_keep_to_the_limit_of_their_feed(spark):
+    tasks = spark.range(3000).select(F.when(F.col("id") % 3 == 0, "temp_compras_14133").when(F.col("id") % 3 == 1, "temp_contratos")
+                                     .otherwise("other").alias("dataset"), F.concat(F.when(F.col("id") % 2 == 0, "contratos_uasg_").otherwise(
+                                         "itens_"), "id").alias("file_name"))
+    parts = api.within_feed_limits(tasks).withColumn("part", F.spark_partition_id()).groupBy(
+        "dataset", F.when(F.col("dataset") == "temp_contratos", F.col("file_name").startswith("contratos")).alias("lists")).agg(
+        F.collect_set("part").alias("parts")).collect()
+    assert {(r.dataset, r.lists): len(r.parts) for r in parts} == {
+        ("temp_compras_14133", None): 2, ("temp_contratos", True): 5, ("temp_contratos", False): 15, ("other", None): 1}
+    assert sum(len(r.parts) for r in parts) == len({p for r in parts for p in r.parts})
+
+
 def test_fetch_retries_on_rate_limit(spark):
     calls = []
 

@@ -1,4 +1,5 @@
-"""Purchase versions, price comparisons and classified items against plain loops."""
+"""Purchase versions, table changes, price comparisons and classified items against
+plain loops."""
 
 from __future__ import annotations
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 import bruteforce as B
 from helpers import assert_same_rows
 from procurelake.operators import periods
-from procurelake.plans import classification, prices, versions
+from procurelake.plans import changes, classification, consolidate, prices, versions
+from procurelake.sources import files, logs
 
 
 def test_days_in_periods(spark):
@@ -159,3 +161,26 @@ def test_classes_by_votes_and_ties(spark):
         spark.createDataFrame(examples, "codigo_pdm string, material_nome string"))
     assert sorted(map(tuple, got.collect())) == sorted(classified(items, examples)) == [
         ("a", "12", 1.0), ("b", "12", 1.0), ("c", "4", 0.75), ("d", None, None), ("e", None, None), ("f", None, None)]
+
+
+def test_table_changes(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    units, codes, lake = logs.read_units(spark, folder), logs.read_modality_codes(spark, folder), logs.read_logs(spark, folder)
+    stored = lake.filter("fetched_at < timestamp_ntz'2025-08-01'")
+    older = os.path.join(scratch_dir, "older")
+    for name in logs.LOG_TABLES:
+        stored.filter(F.col("dataset").isin(*logs.DATASETS[name])).coalesce(1).write.parquet(f"{older}/{name}.parquet")
+    for name in ("purchasing_units", "modality_codes"):
+        logs.read_table(spark, folder, name).write.parquet(f"{older}/{name}.parquet")
+    got = changes.table_changes(spark, consolidate.tables_of_lake(stored, units, codes), consolidate.tables_of_lake(lake, units, codes), scratch_dir + "/bi")
+    builders = {"banco_atas": B.build_agreements, "banco_atas_itens": B.build_agreement_items,
+                "banco_atas_saldos_unidadesParticipantes": B.build_agreement_balances, "banco_compras": B.build_purchases,
+                "banco_compras_itens": B.build_purchase_items, "banco_naturezas_despesa": B.build_expense_accounts,
+                "banco_contratos": B.build_contracts, "banco_contratos_responsaveis": B.build_contract_officers,
+                "banco_contratos_itens": B.build_contract_items}
+    expected = []
+    for table, build in builders.items():
+        before, after = (Counter(map(tuple, build(f))) for f in (older, folder))
+        expected.append((table, before.total(), after.total(), (after - before).total(), (before - after).total()))
+    assert_same_rows(got, expected)
+    assert all(files.exists(f"{scratch_dir}/bi/{table}.csv") == (n > 0) for table, _, n, _, _ in expected)

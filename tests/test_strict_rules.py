@@ -3,11 +3,13 @@ replies, page chains and file exports.  All envelopes are made up."""
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 
+import lakes
 from procurelake.operators import envelopes
-from procurelake.plans import audits, exports, ingest, planning
+from procurelake.plans import analytics, audits, exports, history, ingest, planning
 from procurelake.sources import api, files, logs
 
 NOW = dt.datetime(2026, 1, 2, 3, 4, 5)
@@ -66,7 +68,21 @@ def test_pages_behind_fresh_pages_are_followed(spark, scratch_dir):
     assert {r.file_name for r in got.collect()} == {name.format(2), name.format(4)}
 
 
+def test_number_spelling_is_no_change(spark):
+    content = '{"metadata": {"status": "SUCESSO"}, "respostas": {"resultado": [{"a": %s, "b": "1e2 \\" 5", "c": [%s]}]}}'
+    values = [("100", "-0.5"), ("1e2", "-5E-1"), ("100.0", "-0.50"), ("1.01e2", "-0.5")]
+    pages = [(i, "temp_atas_arp", "a_p1.json", f"2026-01-0{i + 1} 00:00:00", content % v) for i, v in enumerate(values)]
+    rows = history.record_changes_of(lakes.log(spark, pages)).collect()
+    assert [(r.attempt_id, r.added, r.removed) for r in rows] == [(3, 1, 1)]
+
+
+def test_totals_are_rounded_once(spark):
+    items = spark.createDataFrame([("s", "p", Decimal("0.000001"), Decimal("0.4"))] * 5 + [("s", "p", Decimal(10) ** 13, Decimal(2))],
+                                  "fornecedor_cnpj string, id_compra string, quantidade decimal(38,6), valor_homologado decimal(38,6)")
+    assert analytics.supplier_awards_of(items).first().total_homologado == Decimal("20000000000000.000002")
+
+
 def test_export_writes_what_it_returns(spark, data_dir, scratch_dir):
     rows = exports.export_expense_accounts(spark, f"{data_dir}/odd", scratch_dir)
-    back = files.read_bi_csv(spark, f"{scratch_dir}/expense_accounts.csv", rows.schema)
+    back = files.read_bi_csv(spark, f"{scratch_dir}/banco_naturezas_despesa.csv", rows.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
