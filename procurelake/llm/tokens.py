@@ -20,7 +20,7 @@ import numpy as np
 
 from procurelake.llm.arrays import Texts
 
-REMEMBERED = 1_000_000  # distinct pieces kept between chunks
+REMEMBERED = 300_000  # distinct pieces kept between chunks
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Characters with Unicode's White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
