@@ -45,10 +45,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that share a passage with a benchmark item."""
-    rows = _keyed(docs)
-    found = decontamination.find_contamination(rows, read_table(spark, folder, "benchmark"), key="key")
-    return rows.select("key", "row").join(found.where("n_hit > 0").select("key").distinct(), "key", "left_anti").select("row.*")
+    """Drop documents that share a passage of ten words with a benchmark item, or
+    that consist for the most part of shorter items."""
+    rows, items = _keyed(docs), read_table(spark, folder, "benchmark")
+    words = F.size(decontamination.word_hashes(F.col("text")))
+    passages = decontamination.find_contamination(rows, items.where(words >= decontamination.WINDOW), key="key").where("n_hit > 0")
+    short = items.where(words.between(1, decontamination.WINDOW - 1))
+    if not short.isEmpty():
+        passages = passages.union(decontamination.find_contamination(rows, short, key="key").where("2 * n_hit > n_words"))
+    return rows.select("key", "row").join(passages.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
