@@ -29,11 +29,12 @@ def successful_attempt_records(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(successful attempts, their records).  Attempts are distinct by id with
     ``dataset, file_name, fetched_at``; records are ``attempt_id, pos, record``
     (variant) and whether the page may hold numbers with exponents."""
-    parsed = E.parse_attempts(log).filter(F.col("ok"))
+    # Looked for once per page, before its records are listed.
+    parsed = E.parse_attempts(log).filter(F.col("ok")).withColumn("exponents", F.col("content").rlike(EXPONENT))
     attempts = parsed.select("attempt_id", "dataset", "file_name", "fetched_at").dropDuplicates(["attempt_id"])
     records = parsed.select(
         "attempt_id", "dataset", "file_name", "fetched_at",
-        F.col("content").rlike(EXPONENT).alias("exponents"), F.posexplode(E.records_array("doc")).alias("pos", "record"),
+        "exponents", F.posexplode(E.records_array("doc")).alias("pos", "record"),
     )
     return attempts, records
 
@@ -45,9 +46,10 @@ def record_changes_of(log: DataFrame) -> DataFrame:
     pairs = with_previous(attempts, ["dataset", "file_name"], ["fetched_at", "attempt_id"], ["attempt_id"]).filter(
         "has_prev").select("dataset", "file_name", "attempt_id", F.col("prev_attempt_id").alias("previous_attempt_id"))
     counts = (
-        records.select("attempt_id", "pos", F.when(F.col("exponents"), J.plain_numbers(F.to_json("record"))).otherwise(
-            F.to_json("record")).alias("rec"))
+        records.select("attempt_id", "pos", "exponents", F.to_json("record").alias("rec"))
         .dropDuplicates(["attempt_id", "pos"])
+        # After the shuffle, so that parsing stays in generated code.
+        .withColumn("rec", F.when(F.col("exponents"), J.plain_numbers(F.col("rec"))).otherwise(F.col("rec")))
         .groupBy("attempt_id", "rec").agg(F.count("*").alias("c"))
     )
     keys = pairs.select("attempt_id", "previous_attempt_id")
