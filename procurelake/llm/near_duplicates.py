@@ -10,12 +10,16 @@ common is told by a table of counts of fixed size over all texts; it decides the
 order alone, so its size and chance collisions never change a result.
 Equal sets are one node throughout.
 
+Each set also has a parity bitmap: every shingle flips one bit.  Two bitmaps never
+differ in more bits than their sets in shingles, so they rule out most pairs that
+are not similar, and no others.  Whole sets decide the rest exactly.
+
 Within an index entry, every set is first compared with the entry's smallest and
-largest member.  That joins the members of large groups of copies with a number
-of comparisons in proportion to the group.  Only pairs that are still in
-different groups after that are compared one by one, so no link between groups
-is lost; two sets with a run of entries in common meet in the first of the run
-only.  Prefixes settle most comparisons; whole sets decide the rest exactly.
+largest member.  That joins large groups of copies with a number of comparisons in
+proportion to the group.  Where sets of different groups are left in an entry, their
+bitmaps are compared block by block within tasks, which return only pairs that may be
+similar, so no link between groups is lost.  Two sets with a run of entries in common
+meet in the first of the run only.
 
 Null and empty texts have no shingles and no links; a text with fewer words than
 a shingle is one shingle; repeated rows are one node but stay separate rows;
@@ -45,6 +49,10 @@ SINGLE_UP_TO, COMBINED_FROM = 20, 16
 # Narrow rows (a few numbers each) that may be sent to all executors.
 BROADCAST_NODES = 500_000
 BROADCAST_ENTRIES = 1_000_000
+PARITY_BITS = 2048
+BLOCK_SETS = 2_000       # of one entry that a task compares with as many others
+TASK_ROWS = 50_000       # of index entries that are compared at a time, more or less
+PAIRS_AT_ONCE = 500_000  # looked at together within a task
 
 
 def prefix_sizes(size: int, percent: int) -> tuple[int, int]:
@@ -72,10 +80,10 @@ def first_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, key: str, text: str, whole: bool) -> DataFrame:
-    """(key, node, size, alone, rare, shingles): the ordered shingles of each row,
-    all of them or only the first; of these, ``alone`` are to be indexed singly and
-    ``rare`` are not common.  ``node`` is null for a row without words."""
-    names = [key, "node", "size", "alone", "rare", "shingles"]
+    """(key, node, size, alone, rare, parity, shingles): the ordered shingles of each
+    row, all of them or only those to index; of these, ``alone`` are to be indexed
+    singly and ``rare`` are not common.  ``node`` is null for a row without words."""
+    names = [key, "node", "size", "alone", "rare", "parity", "shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +94,7 @@ def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, k
                 value = (gram >> np.uint64(1)).view(np.int64)
                 value[~common.value[first_bits(gram)]] |= np.int64(-1 << 63)
                 bounds = np.searchsorted(found.text[at], np.arange(len(part) + 1))
-                nodes, sizes, singles, rares, kept = [], [], [], [], []
+                nodes, sizes, singles, rares, parities, kept = [], [], [], [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     own = value[a:b]
                     if a == b and found.counts[i]:  # fewer words than a shingle
@@ -99,16 +107,32 @@ def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, k
                     sizes.append(len(own))
                     singles.append(alone)
                     rares.append(rare)
-                    kept.append(own if whole else own[:2 * alone if rare >= alone else rare + combined])
+                    parities.append(parity(own).tobytes())
+                    kept.append(own if whole else own[:alone if rare >= alone else rare + combined])
                 lengths = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
                 flat = np.concatenate(kept) if kept else np.zeros(0, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first_row, len(part)), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(singles, pa.int32()), pa.array(rares, pa.int32()), pa.ListArray.from_arrays(lengths, pa.array(flat))],
+                     pa.array(singles, pa.int32()), pa.array(rares, pa.int32()), pa.array(parities, pa.binary()), pa.ListArray.from_arrays(lengths, pa.array(flat))],
                     names)
 
     return docs.select(key, text).mapInArrow(
-        run, f"`{key}` {dict(docs.dtypes)[key]}, node bigint, size bigint, alone int, rare int, shingles array<bigint>")
+        run, f"`{key}` {dict(docs.dtypes)[key]}, node bigint, size bigint, alone int, rare int, parity binary, shingles array<bigint>")
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of the shingles flip, as bytes."""
+    return np.packbits((np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).astype(bool))
+
+
+def parity_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of sets with these parity rows and summed sizes can overlap enough."""
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * sizes
 
 
 def hash_of(values: np.ndarray) -> np.uint64:
@@ -159,13 +183,72 @@ def needed_overlap(percent: int) -> Column:
     return -F.floor(-(F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
 
 
-def possible_pairs(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose prefixes leave room for enough overlap."""
-    # Up to the smaller of the two last shingles both prefixes are complete.
-    limit = F.least(F.element_at("set_a", -1), F.element_at("set_b", -1))
-    rest = F.least(*(F.col(f"size_{x}") - F.size(F.filter(f"set_{x}", lambda s: s <= F.col("limit"))) for x in "ab"))
-    return with_sets(pairs, prefixes).withColumn("limit", limit).where(
-        F.size(F.array_intersect("set_a", "set_b")) + rest >= needed_overlap(percent)).select("a", "b")
+def outer_pairs(entries: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every node with the smallest and the largest one of each of its entries."""
+    sizes = nodes.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"))
+    return entries.select("node", "size", F.explode(F.array("low", "high")).alias("pivot")).where("node != pivot").distinct().join(
+        bounded_broadcast(sizes, BROADCAST_NODES), "pivot").where(similar_sizes(F.col("size"), F.col("pivot_size"), percent)).select(
+        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+
+
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity bitmaps leave room for enough overlap."""
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("parity").alias(f"parity_{side}")), side)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (parity_rows(batch.column(f"parity_{side}")) for side in "ab")
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(a, b, sizes, percent)))
+
+    return pairs.mapInArrow(run, "a bigint, b bigint")
+
+
+def block_pairs(table: pa.Table, percent: int) -> pa.Table:
+    """The pairs of nodes of different groups that meet in an entry and may be
+    similar; of entries cut into blocks, rows of two blocks or of one with itself."""
+    table = table.sort_by("entry")
+    entry, node, size, group, rest, block, low, high = (
+        table.column(c).to_numpy() for c in ("entry", "node", "size", "group", "rest", "block", "low", "high"))
+    first = table.column("before").is_null().to_numpy()
+    before = table.column("before").fill_null(0).to_numpy()
+    bits = parity_rows(table.column("parity"))
+    others = np.searchsorted(entry, entry, "right") - np.arange(len(entry)) - 1
+    ends = np.cumsum(others)
+    found, row = [np.zeros((0, 2), np.int64)], 0
+    while row < len(entry):
+        done = ends[row] - others[row]
+        stop = max(row + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, "right")))
+        i = np.repeat(np.arange(row, stop), others[row:stop])
+        j = i + 1 + np.arange(len(i)) - (ends[i] - others[i] - done)
+        small, sizes = np.minimum(size[i], size[j]), size[i] + size[j]
+        # Sets that also share the entry before this one have met there.
+        open_ = (group[i] != group[j]) & ((before[i] != before[j]) | first[i] | first[j]) & (
+            (low[i] == high[i]) | (block[i] != block[j])) & (100 * small >= percent * (sizes - small)) & (
+            (100 + percent) * np.minimum(rest[i], rest[j]) >= percent * sizes)
+        i, j, sizes = i[open_], j[open_], sizes[open_]
+        near = may_be_similar(bits[i], bits[j], sizes, percent)
+        found.append(np.sort(np.stack([node[i[near]], node[j[near]]], axis=1), axis=1))
+        row = stop
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+
+def pairs_between_groups(entries: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share an entry but not yet a group, and may be similar."""
+    placed = entries.drop("low", "high").join(bounded_broadcast(groups, BROADCAST_NODES), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    mixed = placed.groupBy("entry").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("met")).where(
+        "least != most").select("entry", F.ceil(F.col("met") / BLOCK_SETS).alias("blocks"))
+    placed = written(placed.join(bounded_broadcast(mixed, BROADCAST_ENTRIES), "entry"), "open-entries")
+    tasks = placed.count() // TASK_ROWS + 1
+    last = F.col("blocks") - 1
+    spread = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    return spread.join(nodes.select("node", "parity"), "node").select(
+        F.pmod(F.xxhash64("entry"), F.lit(tasks)).alias("task"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "entry", "before", "rest", "node", "size", "group", "parity").groupBy("task", "low", "high").applyInArrow(
+        lambda table: block_pairs(table, percent), "a bigint, b bigint").distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -202,36 +285,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
 
     def one_each(table: DataFrame, nodes: DataFrame) -> DataFrame:
         chosen = bounded_broadcast(nodes.join(first_rows, "node"), BROADCAST_NODES)
-        return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "shingles")
+        return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "parity", "shingles")
 
-    prefixes = written(one_each(rows, members), "candidate-prefixes")
-    sizes = prefixes.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size")).distinct()
-    compared = written(entries.select("node", "size", F.explode(F.array("low", "high")).alias("pivot")).where("node != pivot").select(
-        "node", "size", "pivot").distinct().join(sizes, "pivot").where(similar_sizes(F.col("size"), F.col("pivot_size"), percent)).select(
-        F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "compared-pairs")
+    nodes = written(one_each(rows, members).drop("shingles"), "candidate-nodes")
+    compared = written(outer_pairs(entries, nodes, percent), "compared-pairs")
 
     def whole_sets(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         return one_each(shingle_sets(docs, common, words, percent, key, text, whole=True), wanted)
 
     def decide(pairs: DataFrame) -> DataFrame:
-        possible = written(possible_pairs(pairs, prefixes, percent), "possible-pairs")
-        return written(similar_pairs(possible, written(whole_sets(possible), "candidate-sets"), percent), "similar-pairs")
+        return written(similar_pairs(pairs, written(whole_sets(pairs), "candidate-sets"), percent), "similar-pairs")
 
-    links = decide(compared)
+    links = decide(written(possible_pairs(compared, nodes, percent), "possible-pairs"))
     groups = components(links)
-    placed = entries.select("entry", "before", "rest", "node", "size").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = placed.groupBy("entry").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    placed = written(placed.join(mixed.select("entry"), "entry", "left_semi"), "open-entries")
-    other = placed.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("before", "rest", "node", "size", "group")))
-    open_pairs = placed.join(other, "entry").where(
-        (F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
-        # Sets that also share the entry before this one have met there.
-        & F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
-        & ((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size")))
-        & similar_sizes(F.col("size"), F.col("other_size"), percent)).select(
-        F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
-    more = decide(written(open_pairs, "open-pairs"))
+    more = decide(written(pairs_between_groups(entries, groups, nodes, percent).join(compared, ["a", "b"], "left_anti"), "open-pairs"))
     if not more.isEmpty():
         groups = components(links.union(more))
 
