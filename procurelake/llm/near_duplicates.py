@@ -238,7 +238,8 @@ def block_pairs(table: pa.Table, percent: int) -> pa.Table:
 
 def pairs_between_groups(entries: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that share an entry but not yet a group, and may be similar."""
-    placed = entries.drop("low", "high").join(bounded_broadcast(groups, BROADCAST_NODES), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    # The smallest and the largest have been compared with all others.
+    placed = entries.where("node != low and node != high").drop("low", "high").join(bounded_broadcast(groups, BROADCAST_NODES), "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = placed.groupBy("entry").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("met")).where(
         "least != most").select("entry", F.ceil(F.col("met") / BLOCK_SETS).alias("blocks"))
     placed = written(placed.join(bounded_broadcast(mixed, BROADCAST_ENTRIES), "entry"), "open-entries")
@@ -281,10 +282,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     entries = index(rows.where("node is not null"))
     members = entries.select("node").distinct()
     # Of equal sets the row with the smallest key stands for all, so that no shuffle has to carry copies.
-    first_rows = written(rows.where("node is not null").groupBy("node").agg(F.min(F.struct(key)).alias("first")), "first-rows")
+    first_rows = written(rows.where("node is not null").groupBy("node").agg(
+        F.min(F.struct(key)).alias("first"), F.min(key).alias("least"), F.count("*").alias("copies")), "first-rows")
 
     def one_each(table: DataFrame, nodes: DataFrame) -> DataFrame:
-        chosen = bounded_broadcast(nodes.join(first_rows, "node"), BROADCAST_NODES)
+        chosen = bounded_broadcast(nodes.join(first_rows.select("node", "first"), "node"), BROADCAST_NODES)
         return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "parity", "shingles")
 
     nodes = written(one_each(rows, members).drop("shingles"), "candidate-nodes")
@@ -303,10 +305,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     if not more.isEmpty():
         groups = components(links.union(more))
 
-    labelled = rows.select(key, "node", F.col("size").alias("n_shingles")).join(groups, "node", "left").withColumn(
+    # Nodes with a copy or a link; every other row is a group of its own.
+    named = first_rows.select("node", "least", "copies").join(groups, "node", "left").where("copies > 1 or group is not null").withColumn(
         "group", F.coalesce("group", "node"))
-    smallest = labelled.where("group is not null").groupBy("group").agg(F.min(key).alias("smallest"))
-    return labelled.join(smallest, "group", "left").select(
+    smallest = named.groupBy("group").agg(F.min("least").alias("smallest"))
+    named = written(named.join(bounded_broadcast(smallest, BROADCAST_NODES), "group").select("node", "smallest"), "named-groups")
+    return rows.select(key, "node", F.col("size").alias("n_shingles")).join(bounded_broadcast(named, BROADCAST_NODES), "node", "left").select(
         key, "n_shingles", F.coalesce("smallest", F.col(key)).alias("component_id"))
 
 
