@@ -29,7 +29,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 NO_DISPLAY = re.compile(r"display\s*:\s*none")
 
 # Elements whose content is never part of an article.
-LEFT_OUT = frozenset("""aside button canvas dialog embed fieldset figure footer form head header iframe input menu nav
+LEFT_OUT = frozenset("""aside button canvas dialog embed fieldset footer form head header iframe input menu nav
  noscript object option script select style svg template textarea title video audio""".split())
 RAW_TEXT = frozenset("script style textarea title noscript iframe template svg".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,12 +44,12 @@ SCOPES = frozenset("ul ol dl table body html div article section main".split())
 FURNITURE = """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments
  consent contentinfo cookie cookies disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter
  notice notices pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor
- sponsored subscribe subscription tags toolbar widget""".split()
+ sponsored subscribe subscription tags toolbar widget post-comments reader-comments user-comments""".split()
 # Such words may be joined with each other, with numbers and with these, as in "site-footer" or "comment-list";
 # in other compounds, as in "has-sidebar", they say something about the element's surroundings.
-PLACES = "site page main global top bottom side primary secondary".split()
-PARTS = "area bar box button buttons container form inner item items link links list section slot wrap wrapper".split()
-FURNITURE_NAME = re.compile(r"(?:(?:{0})[-_]+)*(?:{1})(?:[-_]*[0-9]+|[-_]+(?:{1}|{2}))*".format(*map("|".join, (PLACES, FURNITURE, PARTS))))
+PLACES = "site page main global top bottom side left right primary secondary".split()
+PARTS = "area bar box button buttons container form inner item items left link links list message right section slot unit wrap wrapper".split()
+FURNITURE_NAME = re.compile(r"(?:(?:{0})[-_]+)*(?:{1})(?:[-_]*[0-9]+|[-_]+(?:{1})|[-_]*(?:{2}))*".format(*map("|".join, (PLACES, FURNITURE, PARTS))))
 
 SIBLING_SHARE = 0.2   # of the best score that lets a sibling stay, however many links it has
 OUTWARD = (1.0, 0.5, 0.25, 0.125)  # share of a paragraph's points by distance
@@ -193,9 +193,12 @@ class Page:
                         loose if self.tag[child] in INLINE else self.mostly_text(child, last))):
                     kept.append((child, last))
                 child = last + 1
+        held = bytearray(len(self.tag))
+        for first, last in kept:
+            held[first:last + 1] = b"\1" * (last + 1 - first)
         words: list[str] = []
         for node, piece in self.pieces:
-            if any(a <= node <= b for a, b in kept):
+            if held[node]:
                 words.append(piece or " ")
         return " ".join(unescape("".join(words)).split())
 

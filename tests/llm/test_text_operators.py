@@ -98,6 +98,12 @@ def test_best_fit_wastes_little():
      "<section><p>Short.</section><p>End</article></main>", "Title Lead" + " Long, long, long text." * 5 + " See this too. Short. End"),
     ("<div class='post overflow-hidden has-sidebar' style='overflow:hidden'><p>Kept, all of it.</p></div><div hidden><p>no</p></div>"
      "<div class='comment-list'><p>no</p></div><div id=site-footer><p>no</p></div><div style='display: none'><p>no</p></div>", "Kept, all of it."),
+    ("<article><p>Kept, all of it.</p><figure><img src=x><figcaption>Caption.</figcaption></figure><table><tr><td>7</table></article>",
+     "Kept, all of it. Caption. 7"),
+    *((f"<article><p>Kept, all of it.</p><div class='{name}'><p>no, not this</p></div></article>", "Kept, all of it.") for name in (
+        "sidebar-right", "left-sidebar", "post-comments", "user-comments", "commentlist", "cookie-message", "ad-unit")),
+    *((f"<article><p>Kept, all of it.</p><div class='{name}'><p>This too.</p></div></article>", "Kept, all of it. This too.") for name in (
+        "with-sidebar-right", "sidebar-content", "address", "post-title")),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
