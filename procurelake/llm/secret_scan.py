@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from procurelake.llm import spans as S
 from procurelake.llm.tables import read_documents, written
+from procurelake.operators.joins import bounded_broadcast
 
+BROADCAST_BLOBS = 100_000  # unseen contents whose hashes may be sent to all executors
 LEDGER_SCHEMA = f"blob string, rule string, findings {S.NO_SPANS}"
 
 
@@ -69,9 +71,11 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None, rules: tuple[Rule
         contents = versions.withColumn("missing", wanted)
     else:
         done = ledger.groupBy("blob").agg(F.collect_set("rule").alias("done"))
-        contents = versions.join(done, "blob", "left").withColumn(
-            "missing", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))))
-    unseen = contents.where(F.size("missing") > 0).select("blob", text, "missing").dropDuplicates(["blob"])
+        # Found by hashes alone, so that texts already scanned are never shuffled.
+        open_ = versions.select("blob").distinct().join(done, "blob", "left").select(
+            "blob", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))).alias("missing")).where(F.size("missing") > 0)
+        contents = versions.join(bounded_broadcast(open_, BROADCAST_BLOBS), "blob")
+    unseen = contents.select("blob", text, "missing").dropDuplicates(["blob"])
     outcome = F.array(*(
         F.when(F.array_contains("missing", r.key), F.struct(F.lit(r.key).alias("rule"), r.findings(F.col(text)).alias("findings")))
         for r in rules))
