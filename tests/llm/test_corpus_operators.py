@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from procurelake.llm import class_model, decontamination, near_duplicates, personal_data, secret_scan
+from procurelake.llm import class_model, decontamination, main_text, near_duplicates, personal_data, secret_scan
 from procurelake.llm import spans as S
 
 LOWER = str.maketrans(decontamination.UPPER, decontamination.LOWER)
@@ -51,6 +51,22 @@ def test_near_duplicate_groups(spark, odd_docs):
     assert near_duplicates.near_duplicate_groups(odd_docs).count() == odd_docs.count()
 
 
+def test_near_duplicates_without_keys_or_rows(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (3, text), (2, text), (None, "x y"), (5, None)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    # A null key names a group only where it has no other.
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 3, 2), (3, 3, 2), (2, 3, 2), (None, 1, None), (5, 0, 5)], key=str)
+    assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_empty_tables_have_no_secrets_or_text(spark, scratch_dir):
+    docs = spark.createDataFrame([], "doc_id bigint, text string")
+    assert secret_scan.scan_versions(docs, scratch_dir + "/empty-ledger").count() == 0
+    assert spark.read.schema(secret_scan.LEDGER_SCHEMA).parquet(scratch_dir + "/empty-ledger").count() == 0
+    assert main_text.extract_main_text(docs, keep=("doc_id",), html="text").count() == 0
+
+
 def test_contamination(spark, odd_docs):
     rnd = random.Random(6)
 
