@@ -3,9 +3,10 @@ per page and state transitions of PNCP purchases.
 
 Records are compared by their parsed JSON value: the variant encoding sorts
 object keys and normalises number spelling, so its compact JSON is a
-canonical form.  Multiset differences are computed by counting records per
-(attempt, record) and joining the counts of consecutive attempts, never by
-gathering a page's records into one list.  The previous fetch of a page (or
+canonical form, of which only a digest is kept.  Multiset differences are
+computed by adding up records per (fetch, digest), those of the previous fetch
+as negative counts, never by gathering a page's records into one list or by
+joining their texts.  The previous fetch of a page (or
 observation of a purchase) comes from a range-partitioned lag, so a page
 fetched very many times does not end up in one task.
 """
@@ -39,28 +40,32 @@ def successful_attempt_records(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return attempts, records
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def record_changes_of(log: DataFrame) -> DataFrame:
     """For each successful fetch after the first of a page: records added and
     removed (as multisets) since the previous successful fetch."""
     attempts, records = successful_attempt_records(log)
     pairs = with_previous(attempts, ["dataset", "file_name"], ["fetched_at", "attempt_id"], ["attempt_id"]).filter(
         "has_prev").select("dataset", "file_name", "attempt_id", F.col("prev_attempt_id").alias("previous_attempt_id"))
-    counts = (
-        records.select("attempt_id", "pos", "exponents", F.to_json("record").alias("rec"))
+    text = F.to_json("record")
+    digests = (
+        # The text itself goes only where its numbers are still to be rewritten.
+        records.select("attempt_id", "pos", F.when(~F.col("exponents"), _digest(text)).alias("digest"),
+                       F.when(F.col("exponents"), text).alias("text"))
         .dropDuplicates(["attempt_id", "pos"])
         # After the shuffle, so that parsing stays in generated code.
-        .withColumn("rec", F.when(F.col("exponents"), J.plain_numbers(F.col("rec"))).otherwise(F.col("rec")))
-        .groupBy("attempt_id", "rec").agg(F.count("*").alias("c"))
+        .select("attempt_id", F.coalesce("digest", _digest(J.plain_numbers(F.col("text")))).alias("digest"))
     )
-    keys = pairs.select("attempt_id", "previous_attempt_id")
-    current = keys.join(counts, "attempt_id").select("attempt_id", "rec", F.col("c").alias("cur"))
-    previous = keys.join(counts.withColumnRenamed("attempt_id", "previous_attempt_id"), "previous_attempt_id").select(
-        "attempt_id", "rec", F.col("c").alias("prev"))
-    diff = current.join(previous, ["attempt_id", "rec"], "full").select(
-        "attempt_id",
-        F.greatest(F.coalesce("cur", F.lit(0)) - F.coalesce("prev", F.lit(0)), F.lit(0)).alias("a"),
-        F.greatest(F.coalesce("prev", F.lit(0)) - F.coalesce("cur", F.lit(0)), F.lit(0)).alias("r"),
-    ).groupBy("attempt_id").agg(F.sum("a").cast("bigint").alias("added"), F.sum("r").cast("bigint").alias("removed"))
+    # A fetch counts for itself, and against the next fetch of its page.
+    sides = pairs.select(F.col("attempt_id").alias("compared"), "attempt_id", F.lit(1).alias("n")).unionByName(
+        pairs.select(F.col("attempt_id").alias("compared"), F.col("previous_attempt_id").alias("attempt_id"), F.lit(-1).alias("n")))
+    # Merged, as digests hardly compress: seen as small, they would be sent to every task through the driver.
+    diff = digests.hint("merge").join(sides, "attempt_id").groupBy("compared", "digest").agg(F.sum("n").alias("n")).groupBy(
+        F.col("compared").alias("attempt_id")).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"))
     return pairs.join(diff, "attempt_id").filter((F.col("added") + F.col("removed")) > 0).select(
         "dataset", "file_name", "attempt_id", "previous_attempt_id", "added", "removed")
 

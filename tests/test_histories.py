@@ -4,6 +4,7 @@ plain loops."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import re
 from collections import Counter, defaultdict
@@ -11,11 +12,12 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import bruteforce as B
 from helpers import assert_same_rows
 from procurelake.operators import periods
-from procurelake.plans import changes, classification, consolidate, prices, versions
+from procurelake.plans import changes, classification, consolidate, history, prices, versions
 from procurelake.sources import files, logs
 
 
@@ -184,3 +186,16 @@ def test_table_changes(spark, data_dir, scratch_dir):
         expected.append((table, before.total(), after.total(), (after - before).total(), (before - after).total()))
     assert_same_rows(got, expected)
     assert all(files.exists(f"{scratch_dir}/bi/{table}.csv") == (n > 0) for table, _, n, _, _ in expected)
+
+
+def test_record_changes_join_no_record_texts(spark):
+    log = spark.createDataFrame([], logs.LOG_SCHEMA)
+    nodes, texts = [history.record_changes_of(log)._jdf.queryExecution().analyzed()], set()
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            sides = [T.StructType.fromJson(json.loads(c.schema().json())) for c in children]
+            texts |= {f.name for side in sides for f in side if f.dataType == T.StringType()}
+        nodes += children
+    assert texts <= {"dataset", "file_name"}
