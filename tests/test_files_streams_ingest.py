@@ -94,6 +94,17 @@ def test_stream_survives_restart_and_replay(spark, data_dir, scratch_dir):
     assert as_multiset(lake_state.latest_state(store).collect()) == as_multiset(expected.collect())
 
 
+def test_many_small_log_files_make_one_batch(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    everything = logs.read_logs(spark, folder)
+    landing = os.path.join(scratch_dir, "landing")
+    everything.repartition(12).write.parquet(landing)
+    for run, expected in ((lake_state.stream_state, audits.current_lake_state),):
+        root = os.path.join(scratch_dir, run.__name__)
+        assert as_multiset(run(spark, landing, root).collect()) == as_multiset(expected(spark, folder).collect())
+        assert BatchStore(spark, root).committed() == [0]
+
+
 def test_run_counts_stream_counts_copies_once(spark, data_dir, scratch_dir):
     folder = os.path.join(data_dir, "sf0.001")
     root = os.path.join(scratch_dir, "counts")
