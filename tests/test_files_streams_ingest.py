@@ -99,7 +99,7 @@ def test_many_small_log_files_make_one_batch(spark, data_dir, scratch_dir):
     everything = logs.read_logs(spark, folder)
     landing = os.path.join(scratch_dir, "landing")
     everything.repartition(12).write.parquet(landing)
-    for run, expected in ((lake_state.stream_state, audits.current_lake_state),):
+    for run, expected in ((lake_state.stream_state, audits.current_lake_state), (lake_state.stream_counts, audits.run_summary)):
         root = os.path.join(scratch_dir, run.__name__)
         assert as_multiset(run(spark, landing, root).collect()) == as_multiset(expected(spark, folder).collect())
         assert BatchStore(spark, root).committed() == [0]
