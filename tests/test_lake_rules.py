@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakes import envelope, log, write_lake
 from procurelake.operators import envelopes as E
 from procurelake.operators import state as S
-from procurelake.plans import agreements, analytics, contracts, items, planning, purchases
+from procurelake.plans import agreements, analytics, audits, contracts, items, planning, purchases
 
 
 def current(spark, rows):
@@ -235,3 +235,8 @@ def test_unit_spend_by_expense_group(spark):
     assert (none.balance_rows, none.items, none.unpriced_rows, none.valor_reservado) == (2, 1, 2, None)
     half = out[("200", "consumo")]
     assert (half.valor_reservado, half.valor_empenhado) == (Decimal("5.000001"), Decimal("2.500000"))
+
+
+def test_envelope_checks_describe_no_nested_values(spark):
+    plan = audits.quarantine_reasons(log(spark, []))._jdf.queryExecution().analyzed().toString()
+    assert "try_variant_get" in plan and "schema_of_variant" not in plan
