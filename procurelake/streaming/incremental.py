@@ -108,8 +108,9 @@ def _refresh_source(state: _State, batch_log: DataFrame, kind: str,
     return replaced, records, touched
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    return records.select("dataset", "file_name", "pos", F.parse_json("record").alias("record"))
+def _parsed(records: DataFrame, touched: DataFrame) -> DataFrame:
+    """The records of the keys touched; all others stay unparsed."""
+    return records.join(touched.distinct(), "key", "left_semi").select("dataset", "file_name", "pos", F.parse_json("record").alias("record"))
 
 
 def _upsert(state: _State, fresh: DataFrame, touched: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -141,7 +142,7 @@ def refresh_purchases(store: BatchStore, purchase_batch: DataFrame, item_batch:
     ).unionByName(new_rescue.select(F.col("id_compra").alias("key")))
     keys = touched.distinct().withColumnRenamed("key", "id_compra")
     fused = purchases.fuse_purchases(
-        purchases.keyed_purchase_records(_parsed(records)).join(keys, "id_compra", "left_semi"))
+        purchases.keyed_purchase_records(_parsed(records, touched)).join(keys, "id_compra", "left_semi"))
     rescued = purchases.rescue_by_purchase(rescue.join(keys, "id_compra", "left_semi"))
     fresh = purchases.golden_purchases(fused, rescued, units, codes)
     table = _upsert(state, fresh, touched, "id_compra", purchases.PURCHASE_COLUMNS)
@@ -156,7 +157,7 @@ def refresh_items(store: BatchStore, item_batch: DataFrame, batch_id: int | None
     _, records, touched = _refresh_source(state, item_batch, "item", items.item_key)
     keys = touched.distinct().withColumnRenamed("key", "id_item")
     fresh = items.golden_items(items.fuse_items(
-        items.keyed_item_records(_parsed(records)).join(keys, "id_item", "left_semi")))
+        items.keyed_item_records(_parsed(records, touched)).join(keys, "id_item", "left_semi")))
     table = _upsert(state, fresh, touched, "id_item", items.ITEM_COLUMNS)
     store.commit(batch_id)
     return table

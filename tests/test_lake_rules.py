@@ -13,6 +13,7 @@ from lakes import envelope, log, write_lake
 from procurelake.operators import envelopes as E
 from procurelake.operators import state as S
 from procurelake.plans import agreements, analytics, audits, contracts, items, planning, purchases
+from procurelake.streaming import incremental
 
 
 def current(spark, rows):
@@ -240,3 +241,10 @@ def test_unit_spend_by_expense_group(spark):
 def test_envelope_checks_describe_no_nested_values(spark):
     plan = audits.quarantine_reasons(log(spark, []))._jdf.queryExecution().analyzed().toString()
     assert "try_variant_get" in plan and "schema_of_variant" not in plan
+
+
+def test_refresh_parses_only_records_of_touched_keys(spark):
+    # Made-up records; the one of an untouched key cannot be parsed.
+    records = spark.createDataFrame([("d", "f", 0, "1", '{"a": 1}'), ("d", "f", 1, "2", "{")], incremental.RECORD_SCHEMA)
+    touched = spark.createDataFrame([("1",), ("1",)], incremental.KEY_SCHEMA)
+    assert [r.pos for r in incremental._parsed(records, touched).collect()] == [0]
