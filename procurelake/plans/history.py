@@ -62,7 +62,7 @@ def record_changes_of(log: DataFrame) -> DataFrame:
     # A fetch counts for itself, and against the next fetch of its page.
     sides = pairs.select(F.col("attempt_id").alias("compared"), "attempt_id", F.lit(1).alias("n")).unionByName(
         pairs.select(F.col("attempt_id").alias("compared"), F.col("previous_attempt_id").alias("attempt_id"), F.lit(-1).alias("n")))
-    # Merged, as digests hardly compress: seen as small, they would be sent to every task through the driver.
+    # Merged: taken for small, the digests would be sent to every task through the driver.
     diff = digests.hint("merge").join(sides, "attempt_id").groupBy("compared", "digest").agg(F.sum("n").alias("n")).groupBy(
         F.col("compared").alias("attempt_id")).agg(
         F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"))
