@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from procurelake.operators import envelopes as E
 from procurelake.operators import state as S
+from procurelake.operators.fusion import project_fields
 from procurelake.plans import items, purchases
 from procurelake.streaming.store import BatchStore, next_batch_id
 
@@ -113,6 +114,10 @@ def _parsed(records: DataFrame, touched: DataFrame) -> DataFrame:
     return records.join(touched.distinct(), "key", "left_semi").select("dataset", "file_name", "pos", F.parse_json("record").alias("record"))
 
 
+def _with_fields(records: DataFrame, fields: list[str]) -> DataFrame:
+    return records.withColumn("record", project_fields("record", fields))
+
+
 def _upsert(state: _State, fresh: DataFrame, touched: DataFrame, key: str, columns: list[str]) -> DataFrame:
     keys = state.write(touched.distinct(), "touched").withColumnRenamed("key", key)
     stored = state.read("table", fresh.schema)
@@ -142,7 +147,7 @@ def refresh_purchases(store: BatchStore, purchase_batch: DataFrame, item_batch:
     ).unionByName(new_rescue.select(F.col("id_compra").alias("key")))
     keys = touched.distinct().withColumnRenamed("key", "id_compra")
     fused = purchases.fuse_purchases(
-        purchases.keyed_purchase_records(_parsed(records, touched)).join(keys, "id_compra", "left_semi"))
+        purchases.keyed_purchase_records(_with_fields(_parsed(records, touched), purchases.PURCHASE_FIELDS)).join(keys, "id_compra", "left_semi"))
     rescued = purchases.rescue_by_purchase(rescue.join(keys, "id_compra", "left_semi"))
     fresh = purchases.golden_purchases(fused, rescued, units, codes)
     table = _upsert(state, fresh, touched, "id_compra", purchases.PURCHASE_COLUMNS)
@@ -157,7 +162,7 @@ def refresh_items(store: BatchStore, item_batch: DataFrame, batch_id: int | None
     _, records, touched = _refresh_source(state, item_batch, "item", items.item_key)
     keys = touched.distinct().withColumnRenamed("key", "id_item")
     fresh = items.golden_items(items.fuse_items(
-        items.keyed_item_records(_parsed(records, touched)).join(keys, "id_item", "left_semi")))
+        items.keyed_item_records(_with_fields(_parsed(records, touched), items.ITEM_FIELDS)).join(keys, "id_item", "left_semi")))
     table = _upsert(state, fresh, touched, "id_item", items.ITEM_COLUMNS)
     store.commit(batch_id)
     return table

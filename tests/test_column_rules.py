@@ -22,6 +22,7 @@ def one(spark, expr, json_text):
 @pytest.mark.parametrize("json_text,expected", [
     ("0", False), ("0.0", False), ('""', False), ("false", False), ("[]", False), ("{}", False), ("null", False),
     ('"0"', True), ('" "', True), ('"null"', True), ("5", True), ("true", True), ("[0]", True), ('{"a": null}', True),
+    ("-0.0", False), ("0e5", False), ("0.5", True), ('"-0"', True), ('"false"', True), ('"[]"', True), ('"{}"', True),
 ])
 def test_truthiness(spark, json_text, expected):
     assert one(spark, J.truthy, json_text) is expected

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakes import envelope, log, write_lake
 from procurelake.operators import envelopes as E
 from procurelake.operators import state as S
-from procurelake.plans import agreements, analytics, audits, contracts, items, planning, purchases
+from procurelake.plans import agreements, analytics, audits, contracts, items, lake, planning, purchases
 from procurelake.streaming import incremental
 
 
@@ -83,6 +83,17 @@ def test_next_pages(spark):
     assert got == [("pregao_RT_2020_p1.json", 2, "pregao_RT_2020_p2.json")]
 
 
+def test_records_as_structs_of_some_fields(spark):
+    mixed = envelope([{"a": 0, "b": "x", "c": 1}, 5, None, {"c": 2}])
+    rows = [(1, "temp_atas_arp", "f1", "2025-01-01 00:00:00", mixed),
+            (2, "temp_atas_arp", "f2", "2025-01-01 00:00:00", envelope(respostas={"resultado": {"b": "alone"}})),
+            (3, "temp_atas_arp", "f3", "2025-01-01 00:00:00", envelope(respostas={"resultado": "text"}))]
+    records = lake.page_records(lake.current_pages(log(spark, rows)), ["b", "a"])
+    got = records.select("file_name", "pos", F.to_json("record.b").alias("b"), F.to_json("record.a").alias("a")).collect()
+    assert sorted(got, key=lambda r: r[:2]) == [("f1", 0, '"x"', "0"), ("f1", 1, None, None), ("f1", 2, None, None),
+                                                ("f1", 3, None, None), ("f2", 0, '"alone"', None)]
+
+
 def _purchase_lake(spark, tmp, purchase_rows, item_rows=()):
     rows = [(i + 1, ds, fn, "2025-01-01 00:00:00", envelope(recs)) for i, (ds, fn, recs) in enumerate(purchase_rows)]
     irows = [(100 + i, ds, fn, "2025-01-01 00:00:00", envelope(recs)) for i, (ds, fn, recs) in enumerate(item_rows)]
