@@ -164,6 +164,21 @@ def test_fetch_follows_pages_and_stores_failures(spark, scratch_dir):
     assert len(set(ids)) == 3 and min(ids) > 0
 
 
+def test_stored_pages_are_read_once_for_all_waves(spark, scratch_dir, monkeypatch):
+    stored = log(spark, [(7, "temp_compras_legado", "pregao_A_2024_p1.json", "2026-03-01 00:00:00", envelope([{"a": 1}]))])
+    seen, page_facts = [], ingest.planning.page_facts
+
+    def noted(attempts, *rules):
+        seen.extend(r.attempt_id for r in attempts.select("attempt_id").collect())
+        return page_facts(attempts, *rules)
+
+    monkeypatch.setattr(ingest.planning, "page_facts", noted)
+    units = spark.createDataFrame([("900001", "NA", "CAMPUS NA")], "codigo string, sigla string, nome string")
+    ingest.run_waves(spark, stored, units, lambda task: (404, None, None), os.path.join(scratch_dir, "appended"),
+                     dt.datetime(2026, 3, 31), waves=(2, 3), clock="2026-03-31T12:00:00", sleep=False)
+    assert seen.count(7) == 1
+
+
 def test_run_report_and_a_repeated_run(spark, scratch_dir):
     page = [("temp_itens_14133_id", f"itens_1_pncp_p{i}.json", "2026-03-01 00:00:00",
              envelope([{"a": i}], url=f"https://api.example/l?unit=1&pagina={i}", pages_left=5 - i)) for i in (1, 2, 4)]
