@@ -12,7 +12,8 @@ Equal sets are one node throughout.
 
 Each set also has a parity bitmap: every shingle flips one bit.  Two bitmaps never
 differ in more bits than their sets in shingles, so they rule out most pairs that
-are not similar, and no others.  Whole sets decide the rest exactly.
+are not similar, and no others.  What is left is looked at once more with longer
+bitmaps, which also tell long texts apart.  Whole sets decide the rest exactly.
 
 Within an index entry, every set is first compared with the entry's smallest and
 largest member.  That joins large groups of copies with a number of comparisons in
@@ -28,16 +29,16 @@ very long texts are read whole; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelake.llm import arrays
-from procurelake.llm.tables import cell_counts, read_documents, written
+from procurelake.llm.tables import cell_counts, passing_tables, read_documents, written
 from procurelake.operators.joins import bounded_broadcast
 
 COUNT_BITS = 21          # of the table of counts that tells common shingles
@@ -49,7 +50,7 @@ SINGLE_UP_TO, COMBINED_FROM = 20, 16
 # Narrow rows (a few numbers each) that may be sent to all executors.
 BROADCAST_NODES = 500_000
 BROADCAST_ENTRIES = 1_000_000
-PARITY_BITS = 2048
+PARITY_BITS, LONG_PARITY_BITS = 2048, 8192  # of sets to index, and of whole ones
 BLOCK_SETS = 2_000       # of one entry that a task compares with as many others
 TASK_ROWS = 50_000       # of index entries that are compared at a time, more or less
 PAIRS_AT_ONCE = 500_000  # looked at together within a task
@@ -67,9 +68,10 @@ def prefix_sizes(size: int, percent: int) -> tuple[int, int]:
 def common_shingles(docs: DataFrame, words: int, text: str) -> np.ndarray:
     """For each value of a shingle's first bits, whether such shingles are common."""
     size = 1 << COUNT_BITS
-    counts = written(cell_counts(docs, text, size, lambda part: first_bits(part.words().grams(words)[1])), "shingle-counts")
-    average = (counts.agg(F.sum("n")).first()[0] or 0) / size
-    found = counts.where(F.col("n") > average + 6 * average ** 0.5 + COMMON).select("cell").toPandas()  # a small part of the cells
+    with passing_tables() as passing:
+        counts = passing(cell_counts(docs, text, size, lambda part: first_bits(part.words().grams(words)[1])), "shingle-counts")
+        average = (counts.agg(F.sum("n")).first()[0] or 0) / size
+        found = counts.where(F.col("n") > average + 6 * average ** 0.5 + COMMON).select("cell").toPandas()  # a small part of the cells
     common = np.zeros(size, bool)
     common[found["cell"].astype(int)] = True
     return common
@@ -107,7 +109,7 @@ def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, k
                     sizes.append(len(own))
                     singles.append(alone)
                     rares.append(rare)
-                    parities.append(parity(own).tobytes())
+                    parities.append(parity(own, LONG_PARITY_BITS if whole else PARITY_BITS).tobytes())
                     kept.append(own if whole else own[:alone if rare >= alone else rare + combined])
                 lengths = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
                 flat = np.concatenate(kept) if kept else np.zeros(0, np.int64)
@@ -120,13 +122,13 @@ def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, k
         run, f"`{key}` {dict(docs.dtypes)[key]}, node bigint, size bigint, alone int, rare int, parity binary, shingles array<bigint>")
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
+def parity(shingles: np.ndarray, bits: int) -> np.ndarray:
     """Which bits an odd number of the shingles flip, as bytes."""
-    return np.packbits((np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).astype(bool))
+    return np.packbits((np.bincount(shingles & (bits - 1), minlength=bits) & 1).astype(bool))
 
 
 def parity_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1 if len(column) else 1)
 
 
 def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -162,9 +164,9 @@ def index(sets: DataFrame) -> DataFrame:
     triples = F.transform(F.slice("common", F.lit(1), last), lambda s, i: F.xxhash64(
         s, *(F.get("common", i + j) for j in range(1, COMBINED))))
     entries = by_single.union(listed(crowded, triples, passed=0))
-    shared = written(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
-        F.col("low") < F.col("high")), "shared-entries")
-    return written(entries.join(bounded_broadcast(shared, BROADCAST_ENTRIES), "entry").distinct(), "index-entries")
+    # Every entry travels once, whether it is shared or not.
+    same = Window.partitionBy("entry")
+    return entries.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high").distinct()
 
 
 def similar_sizes(a: Column, b: Column, percent: int) -> Column:
@@ -236,13 +238,14 @@ def block_pairs(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
-def pairs_between_groups(entries: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(entries: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int,
+                         passing: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Pairs of nodes that share an entry but not yet a group, and may be similar."""
     # The smallest and the largest have been compared with all others.
     placed = entries.where("node != low and node != high").drop("low", "high").join(bounded_broadcast(groups, BROADCAST_NODES), "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = placed.groupBy("entry").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("met")).where(
         "least != most").select("entry", F.ceil(F.col("met") / BLOCK_SETS).alias("blocks"))
-    placed = written(placed.join(bounded_broadcast(mixed, BROADCAST_ENTRIES), "entry"), "open-entries")
+    placed = passing(placed.join(bounded_broadcast(mixed, BROADCAST_ENTRIES), "entry"), "open-entries")
     tasks = placed.count() // TASK_ROWS + 1
     last = F.col("blocks") - 1
     spread = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
@@ -278,38 +281,40 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     its text is linked with directly or through others, itself included.  Texts
     link when their sets overlap in at least ``percent`` of their union."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words, text))
-    rows = written(shingle_sets(docs, common, words, percent, key, text, whole=False), "shingle-prefixes")
-    entries = index(rows.where("node is not null"))
-    members = entries.select("node").distinct()
-    # Of equal sets the row with the smallest key stands for all, so that no shuffle has to carry copies.
-    first_rows = written(rows.where("node is not null").groupBy("node").agg(
-        F.min(F.struct(key)).alias("first"), F.min(key).alias("least"), F.count("*").alias("copies")), "first-rows")
-
-    def one_each(table: DataFrame, nodes: DataFrame) -> DataFrame:
-        chosen = bounded_broadcast(nodes.join(first_rows.select("node", "first"), "node"), BROADCAST_NODES)
-        return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "parity", "shingles")
-
-    nodes = written(one_each(rows, members).drop("shingles"), "candidate-nodes")
-    compared = written(outer_pairs(entries, nodes, percent), "compared-pairs")
-
-    def whole_sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return one_each(shingle_sets(docs, common, words, percent, key, text, whole=True), wanted)
-
-    def decide(pairs: DataFrame) -> DataFrame:
-        return written(similar_pairs(pairs, written(whole_sets(pairs), "candidate-sets"), percent), "similar-pairs")
-
-    links = decide(written(possible_pairs(compared, nodes, percent), "possible-pairs"))
-    groups = components(links)
-    more = decide(written(pairs_between_groups(entries, groups, nodes, percent).join(compared, ["a", "b"], "left_anti"), "open-pairs"))
-    if not more.isEmpty():
-        groups = components(links.union(more))
-
-    # Nodes with a copy or a link; every other row is a group of its own.
-    named = first_rows.select("node", "least", "copies").join(groups, "node", "left").where("copies > 1 or group is not null").withColumn(
-        "group", F.coalesce("group", "node"))
-    smallest = named.groupBy("group").agg(F.min("least").alias("smallest"))
-    named = written(named.join(bounded_broadcast(smallest, BROADCAST_NODES), "group").select("node", "smallest"), "named-groups")
+    with passing_tables() as passing:
+        prefixes = passing(shingle_sets(docs, common, words, percent, key, text, whole=False), "shingle-prefixes")
+        rows = written(prefixes.select(key, "node", "size"), "text-nodes")
+        entries = passing(index(prefixes.where("node is not null")), "index-entries")
+        members = entries.select("node").distinct()
+        # Of equal sets the row with the smallest key stands for all, so that no shuffle has to carry copies.
+        first_rows = passing(rows.where("node is not null").groupBy("node").agg(
+            F.min(F.struct(key)).alias("first"), F.min(key).alias("least"), F.count("*").alias("copies")), "first-rows")
+
+        def one_each(table: DataFrame, nodes: DataFrame) -> DataFrame:
+            chosen = bounded_broadcast(nodes.join(first_rows.select("node", "first"), "node"), BROADCAST_NODES)
+            return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "parity", "shingles")
+
+        nodes = passing(one_each(prefixes, members).drop("shingles"), "candidate-nodes")
+        compared = passing(outer_pairs(entries, nodes, percent), "compared-pairs")
+
+        def decide(pairs: DataFrame) -> DataFrame:
+            wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            with passing_tables() as briefly:
+                sets = briefly(one_each(shingle_sets(docs, common, words, percent, key, text, whole=True), wanted), "candidate-sets")
+                left = briefly(possible_pairs(pairs, sets, percent), "likely-pairs")
+                return passing(similar_pairs(left, sets, percent), "similar-pairs")
+
+        links = decide(passing(possible_pairs(compared, nodes, percent), "possible-pairs"))
+        groups = components(links)
+        more = decide(passing(pairs_between_groups(entries, groups, nodes, percent, passing).join(compared, ["a", "b"], "left_anti"), "open-pairs"))
+        if not more.isEmpty():
+            groups = components(links.union(more))
+
+        # Nodes with a copy or a link; every other row is a group of its own.
+        named = first_rows.select("node", "least", "copies").join(groups, "node", "left").where("copies > 1 or group is not null").withColumn(
+            "group", F.coalesce("group", "node"))
+        smallest = named.groupBy("group").agg(F.min("least").alias("smallest"))
+        named = written(named.join(bounded_broadcast(smallest, BROADCAST_NODES), "group").select("node", "smallest"), "named-groups")
     return rows.select(key, "node", F.col("size").alias("n_shingles")).join(bounded_broadcast(named, BROADCAST_NODES), "node", "left").select(
         key, "n_shingles", F.coalesce("smallest", F.col(key)).alias("component_id"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm import arrays
-from procurelake.sources.files import scratch_folder
+from procurelake.sources.files import exists, kept, remove_own_folder, scratch_folder
 from procurelake.sources.logs import read_table
 
+CELLS = 4096  # whose counts travel together
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -29,25 +31,49 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back, so that a
     lost executor never repeats the work before it and every reader sees the
     same rows."""
-    spark = df.sparkSession
-    path = scratch_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return kept(df, scratch_folder(df.sparkSession, name))
+
+
+@contextmanager
+def passing_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``written`` for tables that nothing reads after the block, which deletes them."""
+    paths: list[str] = []
+
+    def passing(df: DataFrame, name: str) -> DataFrame:
+        paths.append(scratch_folder(df.sparkSession, name))
+        return kept(df, paths[-1])
+
+    try:
+        yield passing
+    finally:
+        for path in filter(exists, paths):
+            remove_own_folder(path)
 
 
 def cell_counts(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> DataFrame:
     """(cell, n): how often, over all texts, ``count`` lists each number from 0
-    to ``size - 1``.  At most ``size`` rows, however many texts there are."""
+    to ``size - 1``.  At most ``size`` rows, however many texts there are.
+
+    Each task sends its counts in blocks of the narrowest integers that hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
             for part in arrays.texts(batch.column(0), lower=True):
                 total += np.bincount(count(part), minlength=size)
+        blocks = [(i, part) for i, part in enumerate(np.split(total, range(CELLS, size, CELLS))) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in blocks], pa.int64()), pa.array(
+            [part.astype(np.min_scalar_type(part.max())).tobytes() for _, part in blocks], pa.binary())], ["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        first = table.column("block")[0].as_py() * CELLS
+        total = np.zeros(min(CELLS, size - first), np.int64)
+        for counts in table.column("counts").to_pylist():
+            total += np.frombuffer(counts, f"u{len(counts) // len(total)}").astype(np.int64)
         held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["cell", "n"])
+        return pa.table({"cell": first + held, "n": total[held]})
 
-    return docs.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(run, "block bigint, counts binary").groupBy("block").applyInArrow(add, "cell bigint, n bigint")
 
 
 def tally(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> np.ndarray:

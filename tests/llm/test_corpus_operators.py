@@ -4,6 +4,7 @@ All texts are made up, credentials and personal data too."""
 
 import collections
 import math
+import os
 import random
 import re
 
@@ -60,6 +61,17 @@ def test_near_duplicates_without_keys_or_rows(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_near_duplicates_leave_no_large_tables(spark):
+    from procurelake.sources.files import shared_base
+
+    folder = shared_base(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('a b c d e f g h i j k l m n o p q r s t u v w x y z ', id % 30) as text")
+    assert near_duplicates.near_duplicate_groups(docs).select("component_id").distinct().count() == 1
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before if not name.startswith(".")}
+    assert left <= {"text-nodes", "named-groups", "links", "labels"}
+
+
 def test_empty_tables_have_no_secrets_or_text(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert secret_scan.scan_versions(docs, scratch_dir + "/empty-ledger").count() == 0
