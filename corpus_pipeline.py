@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from procurelake.llm import decontamination, language, near_duplicates, packing, personal_data
 from procurelake.llm.tables import read_documents, written
+from procurelake.operators.joins import bounded_broadcast
 from procurelake.sources.logs import read_table
 
 LEAST_LANGUAGE_SHARE = 0.5  # of a text in its main language
+BROADCAST_KEYS = 500_000    # that may be sent to all executors, so that no texts are shuffled
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -39,9 +41,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     rows = _keyed(docs)
-    groups = near_duplicates.near_duplicate_groups(rows, key="key")
-    first = groups.where("key = component_id").select("key").distinct()
-    return rows.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    groups = near_duplicates.near_duplicate_groups(rows, key="key").groupBy("key", "component_id").agg(F.count("*").alias("met"))
+    others = written(groups.where("key != component_id or met > 1"), "repeated-texts")
+    alone = rows.select("key", "row").join(bounded_broadcast(others.select("key"), BROADCAST_KEYS), "key", "left_anti")
+    # Of repeated rows that are the first of their group, one stays.
+    repeated = others.where("key = component_id").select("key")
+    once = rows.select("key", "row").join(bounded_broadcast(repeated, BROADCAST_KEYS), "key", "left_semi").dropDuplicates(["key"])
+    return alone.union(once).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +59,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     short = items.where(words.between(1, decontamination.WINDOW - 1))
     if not short.isEmpty():
         passages = passages.union(decontamination.find_contamination(rows, short, key="key").where("2 * n_hit > n_words"))
-    return rows.select("key", "row").join(passages.select("key").distinct(), "key", "left_anti").select("row.*")
+    found = written(passages.select("key").distinct(), "contaminated-texts")
+    return rows.select("key", "row").join(bounded_broadcast(found, BROADCAST_KEYS), "key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,6 +72,23 @@ def test_near_duplicates_leave_no_large_tables(spark):
     assert left <= {"text-nodes", "named-groups", "links", "labels"}
 
 
+def test_stages_drop_rows_without_shuffling_texts(spark, scratch_dir, capsys):
+    passage = " ".join(f"word{i}" for i in range(12))
+    texts = [(1, "some text of its own"), (2, f"it says {passage}"), (None, "a text without an id"), (3, "one text that comes twice"),
+             (3, "one text that comes twice"), (4, "one text that comes twice"), (4, "another text with a known id")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(scratch_dir + "/leaks/benchmark.parquet")
+
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir + "/leaks")
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(texts[:1] + texts[2:], key=str)
+    capsys.readouterr()
+    clean.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(texts[:4] + texts[6:], key=str)
+
+
 def test_empty_tables_have_no_secrets_or_text(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert secret_scan.scan_versions(docs, scratch_dir + "/empty-ledger").count() == 0
