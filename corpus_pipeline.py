@@ -32,10 +32,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("content")).alias("key"))
 
 
+def _without(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """The whole rows whose key is not among those found."""
+    keys = written(found.select("key").distinct(), name)
+    return rows.select("key", "row").join(bounded_broadcast(keys, BROADCAST_KEYS), "key", "left_anti").select("row.*")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts without a main language."""
-    found = language.identify_languages(_keyed(docs), language.train(docs), key="row")
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select("row.*")
+    rows = _keyed(docs)
+    # Only keys come back from Python, so that no task holds its texts several times.
+    found = language.identify_languages(rows, language.train(docs), key="key")
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
+    return _without(rows, found.where(~known), "texts-without-language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,8 +68,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     short = items.where(words.between(1, decontamination.WINDOW - 1))
     if not short.isEmpty():
         passages = passages.union(decontamination.find_contamination(rows, short, key="key").where("2 * n_hit > n_words"))
-    found = written(passages.select("key").distinct(), "contaminated-texts")
-    return rows.select("key", "row").join(bounded_broadcast(found, BROADCAST_KEYS), "key", "left_anti").select("row.*")
+    return _without(rows, passages, "contaminated-texts")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ A batch of texts is one UTF-8 buffer plus offsets, so words, lines and byte
 n-grams of all its texts are found with a few array operations instead of a
 loop over texts.  Hashes come from one running polynomial sum (modulo 2**64):
 the hash of any span is a difference of two sums times a power.  Buffers are
-taken in chunks of a few megabytes to keep the temporary arrays small; a longer
-text is a chunk of its own.
+taken in chunks of a few megabytes or less to keep the temporary arrays small; a
+longer text is a chunk of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+SMALL_CHUNK_BYTES = 256 << 10  # for work whose temporary arrays take dozens of times that
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _U = np.uint64
@@ -44,7 +45,7 @@ def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, grown on demand."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, _U)
+        steps = np.full(max(n, SMALL_CHUNK_BYTES + 1), base, _U)
         steps[0] = 1
         have = _powers[base] = np.cumprod(steps, dtype=_U)
     return have[:n]

@@ -112,7 +112,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
         for batch in batches:
             names = batch.column(1).dictionary_encode()
             codes = names.indices.to_numpy(zero_copy_only=False)
-            for part in arrays.texts(batch.column(0)):
+            for part in arrays.texts(batch.column(0), chunk_bytes=arrays.SMALL_CHUNK_BYTES):
                 owner, gram = trigrams(part)
                 code = codes[part.first_row:part.first_row + len(part)][owner]
                 for k in np.unique(code):
@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
         languages = np.array(shared.value.languages, object)
         for batch in batches:
             has_letter = batch.column(2).to_numpy(zero_copy_only=False)
-            for part in arrays.texts(batch.column(1)):
+            for part in arrays.texts(batch.column(1), chunk_bytes=arrays.SMALL_CHUNK_BYTES):
                 rows = slice(part.first_row, part.first_row + len(part))
                 if len(languages):
                     share = shared.value.mixtures(part)

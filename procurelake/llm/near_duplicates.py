@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from procurelake.llm import arrays
 from procurelake.llm.tables import cell_counts, passing_tables, read_documents, written
-from procurelake.operators.joins import bounded_broadcast
+from procurelake.operators.joins import bounded_broadcast, has_at_most
 
 COUNT_BITS = 21          # of the table of counts that tells common shingles
 COMMON = 50              # occurrences beyond the usual count that make a shingle common
@@ -69,7 +69,8 @@ def common_shingles(docs: DataFrame, words: int, text: str) -> np.ndarray:
     """For each value of a shingle's first bits, whether such shingles are common."""
     size = 1 << COUNT_BITS
     with passing_tables() as passing:
-        counts = passing(cell_counts(docs, text, size, lambda part: first_bits(part.words().grams(words)[1])), "shingle-counts")
+        counts = passing(cell_counts(docs, text, size, lambda part: first_bits(part.words().grams(words)[1]),
+                                     arrays.SMALL_CHUNK_BYTES), "shingle-counts")
         average = (counts.agg(F.sum("n")).first()[0] or 0) / size
         found = counts.where(F.col("n") > average + 6 * average ** 0.5 + COMMON).select("cell").toPandas()  # a small part of the cells
     common = np.zeros(size, bool)
@@ -89,7 +90,7 @@ def shingle_sets(docs: DataFrame, common: Broadcast, words: int, percent: int, k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.texts(batch.column(1), lower=True):
+            for part in arrays.texts(batch.column(1), lower=True, chunk_bytes=arrays.SMALL_CHUNK_BYTES):
                 found = part.words()
                 at, gram = found.grams(words)
                 # 63 bits of each hash; the sign bit puts rare shingles before common ones.
@@ -275,6 +276,14 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def texts_of(docs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The documents with the keys of these rows, so that whole sets are made for few
+    texts; all documents where that would shuffle the texts."""
+    if not has_at_most(rows, BROADCAST_NODES):
+        return docs
+    return docs.join(F.broadcast(rows.select("first")), F.struct(docs[key]) == rows["first"], "left_semi")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """For each row: ``n_shingles`` and ``component_id``, the smallest key that
@@ -290,17 +299,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         first_rows = passing(rows.where("node is not null").groupBy("node").agg(
             F.min(F.struct(key)).alias("first"), F.min(key).alias("least"), F.count("*").alias("copies")), "first-rows")
 
-        def one_each(table: DataFrame, nodes: DataFrame) -> DataFrame:
-            chosen = bounded_broadcast(nodes.join(first_rows.select("node", "first"), "node"), BROADCAST_NODES)
-            return table.withColumn("first", F.struct(key)).join(chosen, ["node", "first"], "left_semi").select("node", "size", "parity", "shingles")
+        def chosen(nodes: DataFrame) -> DataFrame:
+            return nodes.join(first_rows.select("node", "first"), "node")
+
+        def one_each(table: DataFrame, rows: DataFrame) -> DataFrame:
+            return table.withColumn("first", F.struct(key)).join(bounded_broadcast(rows, BROADCAST_NODES), ["node", "first"], "left_semi").select(
+                "node", "size", "parity", "shingles")
 
-        nodes = passing(one_each(prefixes, members).drop("shingles"), "candidate-nodes")
+        nodes = passing(one_each(prefixes, chosen(members)).drop("shingles"), "candidate-nodes")
         compared = passing(outer_pairs(entries, nodes, percent), "compared-pairs")
 
         def decide(pairs: DataFrame) -> DataFrame:
             wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             with passing_tables() as briefly:
-                sets = briefly(one_each(shingle_sets(docs, common, words, percent, key, text, whole=True), wanted), "candidate-sets")
+                first = briefly(chosen(wanted), "candidate-rows")
+                sets = briefly(one_each(shingle_sets(texts_of(docs, first, key), common, words, percent, key, text, whole=True), first), "candidate-sets")
                 left = briefly(possible_pairs(pairs, sets, percent), "likely-pairs")
                 return passing(similar_pairs(left, sets, percent), "similar-pairs")
 

@@ -50,7 +50,8 @@ def passing_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
             remove_own_folder(path)
 
 
-def cell_counts(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray]) -> DataFrame:
+def cell_counts(docs: DataFrame, text: str, size: int, count: Callable[[arrays.Texts], np.ndarray],
+                chunk_bytes: int = arrays.CHUNK_BYTES) -> DataFrame:
     """(cell, n): how often, over all texts, ``count`` lists each number from 0
     to ``size - 1``.  At most ``size`` rows, however many texts there are.
 
@@ -59,8 +60,8 @@ def cell_counts(docs: DataFrame, text: str, size: int, count: Callable[[arrays.T
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for part in arrays.texts(batch.column(0), lower=True):
-                total += np.bincount(count(part), minlength=size)
+            for part in arrays.texts(batch.column(0), lower=True, chunk_bytes=chunk_bytes):
+                np.add.at(total, count(part), 1)
         blocks = [(i, part) for i, part in enumerate(np.split(total, range(CELLS, size, CELLS))) if part.any()]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in blocks], pa.int64()), pa.array(
             [part.astype(np.min_scalar_type(part.max())).tobytes() for _, part in blocks], pa.binary())], ["block", "counts"])

@@ -89,6 +89,21 @@ def test_stages_drop_rows_without_shuffling_texts(spark, scratch_dir, capsys):
     assert sorted(map(tuple, distinct.collect()), key=str) == sorted(texts[:4] + texts[6:], key=str)
 
 
+def test_language_stage_gets_no_texts_back_from_python(spark, scratch_dir, capsys):
+    texts = [(1, "the cat sat on the mat", "en"), (None, "the dog sat on the mat", "en"), (1, "12 34", None), (None, None, "en"), (2, "the cat sat on the mat", None)]
+    known = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(texts, "doc_id bigint, text string, lang string"), scratch_dir)
+    assert sorted(map(tuple, known.collect()), key=str) == sorted([texts[0], texts[1], texts[4]], key=str)
+    capsys.readouterr()
+    known.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
+def test_whole_sets_are_made_for_few_texts(spark):
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (1, "d")], "doc_id bigint, text string")
+    rows = spark.createDataFrame([(7, (None,)), (8, (1,)), (9, (1,))], "node bigint, first struct<doc_id: bigint>")
+    assert sorted(r.text for r in near_duplicates.texts_of(docs, rows, "doc_id").collect()) == ["a", "b", "d"]
+
+
 def test_empty_tables_have_no_secrets_or_text(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert secret_scan.scan_versions(docs, scratch_dir + "/empty-ledger").count() == 0

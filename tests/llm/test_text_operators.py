@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,16 @@ def test_long_texts_may_use_common_words_again():
     assert np.concatenate([f["kept"] for f in found]).tolist() == [True, False]
 
 
+def test_reading_many_texts_takes_little_memory():
+    column = pa.array(["some words of a text that is like many others " * 50] * 3000)
+    tracemalloc.start()
+    for part in arrays.texts(column, lower=True, chunk_bytes=arrays.SMALL_CHUNK_BYTES):
+        part.words().grams(4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert column.nbytes > 6 << 20 and most < 24 << 20
+
+
 def test_tokens_equal_the_tokenizer(tokenizer):
     rnd = random.Random(2)
     parts = ["'", "s", "re", "'ll", " ", "  ", "\n", "a", "é", "7", "½", "!", "\xa0", "　", "🙂", "\x85", "<|endoftext|>"]
